@@ -1,0 +1,31 @@
+"""Size-checked broadcast joins.
+
+A side is broadcast only after counting it: the count is one cheap aggregate
+over a side that is expected to be small (run ids of one table, candidate
+keys), and beyond the bound the join falls back to a shuffled join so a
+side that grows with the data never lands whole in every executor.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast without further thought.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    how: str,
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it has at most ``limit`` rows."""
+    side = small.select(*on).distinct() if how in ("left_semi", "left_anti") else small
+    if side.count() <= limit:
+        side = F.broadcast(side)
+    return big.join(side, list(on), how)
