@@ -30,6 +30,7 @@ from landfall.operators.keyed import (
     version_history,
 )
 from landfall.plans import storage
+from landfall.plans.bronze import CurrentStateTable
 from landfall.plans.landing import TableLayout
 from landfall.plans.ledger import as_ledger, committed_run_ids, success_rows
 from landfall.plans.propane import ADDRESS, ADDRESS_COLUMNS, ADDRESS_KEYS, read
@@ -456,3 +457,49 @@ def compact_committed(
         done.append(p)
     storage.remove_own(spark, staging)
     return done
+
+
+# --- current-state table maintained by merges ----------------------------------------------
+
+MERGE_CUTOFF = _dt.datetime(2025, 3, 1)
+
+
+def bronze_merge_increment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the CustomerAddress current-state table from committed rows landed before
+    March, then merge the committed rows landed from March on into it.
+
+    The table lives in a new folder under the checkpoint folder; the merge
+    rewrites only the key buckets the new rows touch.
+    """
+    rows = committed_address_rows(spark, source_dir).select(*ADDRESS_COLUMNS, RUN_ID_COL, LOAD_TS_COL)
+    table = CurrentStateTable(
+        spark, f"{storage.work_dir(spark, 'address-current')}/table", ADDRESS_KEYS, LATEST_ORDER, buckets=16
+    )
+    table.merge(rows.where(F.col(LOAD_TS_COL) < ntz(MERGE_CUTOFF)))
+    table.merge(rows.where(F.col(LOAD_TS_COL) >= ntz(MERGE_CUTOFF)))
+    return table.read().select(*ADDRESS_COLUMNS, RUN_ID_COL, LOAD_TS_COL)
+
+
+def committed_folders(spark: SparkSession, layout: TableLayout, ledger: DataFrame, name: TableName) -> list[str]:
+    """Published increment folders of one table whose runs committed."""
+    ok = _committed_ids(ledger, name)
+    return [p for _, r, p in _run_folders(spark, layout) if r in ok]
+
+
+def read_committed(
+    spark: SparkSession, layout: TableLayout, ledger: DataFrame, name: TableName
+) -> DataFrame | None:
+    """A landed table's committed increments, read folder by folder; None if there are none.
+
+    Only folders of committed runs are read (by path), so orphans of failed
+    or crashed runs never reach a reader, and the folder schemas are merged
+    so columns added by later runs read as NULL for older ones.
+    """
+    folders = committed_folders(spark, layout, ledger, name)
+    if not folders:
+        return None
+    return (
+        spark.read.option("mergeSchema", "true")
+        .option("basePath", layout.increments_root)
+        .parquet(*folders)
+    )

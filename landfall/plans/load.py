@@ -20,6 +20,7 @@ One run, in order:
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -103,13 +104,16 @@ def load_table(
     run: Run | None = None,
     until: _dt.datetime | None = None,
     pre_commit: Callable[[RunOutcome], None] | None = None,
+    use_cursor: bool = True,
 ) -> RunOutcome:
     """Land one table once and log the run; raises (after logging) if the run fails.
 
     ``until`` optionally bounds the watermark from above so a run can stay
     behind rows that are still being written.  ``pre_commit`` is called after
     the data is published and before the SUCCESS row; raising from it fails
-    the run (a data-quality gate, for instance).
+    the run (a data-quality gate, for instance).  ``use_cursor=False`` lands
+    every row the source gives (a stream's micro-batch is already new rows);
+    the mark is still the largest landed value.
     """
     spec.validate()
     run = run or Run()
@@ -119,7 +123,7 @@ def load_table(
 
     rows = 0
     last_mark = None
-    staging = layout.staging(run)
+    staging = f"{layout.staging(run)}-{uuid.uuid4().hex[:8]}"
     aside = None
     published = None
     try:
@@ -127,7 +131,7 @@ def load_table(
         if spec.load_type == FULL:
             recover_snapshot(spark, layout)
         df = source.read(spark, spec.name, spec.key_columns, slices)
-        if spec.load_type == INCR:
+        if spec.load_type == INCR and use_cursor:
             last_mark = ledger.cursor(spec.name)
         df = since(df, spec.watermark, last_mark, until)
         df = with_audit(df, spec, run)
@@ -143,6 +147,9 @@ def load_table(
             if spec.load_type == FULL and storage.exists(spark, layout.snapshot_path):
                 aside = layout.aside(run)
                 storage.rename(spark, layout.snapshot_path, aside)
+            elif spec.load_type == INCR and storage.exists(spark, target):
+                # Output of an earlier attempt with this run id that never committed.
+                storage.rename(spark, target, layout.quarantine(f"{run.run_id}-{uuid.uuid4().hex[:8]}"))
             storage.rename(spark, staging, target)
             published = target
         record = ledger_record(spec, run, SUCCESS, rows, new_mark, target)

@@ -28,4 +28,7 @@ def join_small(
     side = small.select(*on).distinct() if how in ("left_semi", "left_anti") else small
     if side.count() <= limit:
         side = F.broadcast(side)
-    return big.join(side, list(on), how)
+    joined = big.join(side, list(on), how)
+    if how in ("left_semi", "left_anti"):
+        return joined.select(*[F.col(f"`{c}`") for c in big.columns])
+    return joined
