@@ -503,3 +503,51 @@ def read_committed(
         .option("basePath", layout.increments_root)
         .parquet(*folders)
     )
+
+
+def manifest_ledger_check(
+    spark: SparkSession, layout: TableLayout, ledger: DataFrame, name: TableName
+) -> DataFrame:
+    """For every committed, non-empty run of a landed table: manifest, ledger and folder agree?
+
+    Returns run_id, manifest_rows, ledger_rows, folder_rows, new_mark_agrees
+    (the manifest's new mark is the ledger mark as text) and old_mark_agrees
+    (the manifest's old mark is the cursor before the run, as text).
+    """
+    from pyspark.sql import Window
+
+    from landfall.functions.expressions import mark_as_text
+    from landfall.plans.landing import read_manifests
+
+    folders = committed_folders(spark, layout, ledger, name)
+    manifests = read_manifests(spark, folders).select(
+        "run_id",
+        F.col("rows_loaded").alias("manifest_rows"),
+        F.col("last_watermark").alias("m_old"),
+        F.col("new_watermark").alias("m_new"),
+    )
+    landed = read_committed(spark, layout, ledger, name)
+    counts = landed.groupBy("run_id").agg(F.count(F.lit(1)).alias("folder_rows"))
+    before = Window.orderBy("load_timestamp", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (
+        success_rows(ledger, name)
+        .withColumn("cursor_before", F.max("last_watermark_value").over(before))
+        .select(
+            "run_id",
+            F.col("rows_loaded").alias("ledger_rows"),
+            mark_as_text("last_watermark_value").alias("l_new"),
+            mark_as_text("cursor_before").alias("l_old"),
+        )
+    )
+    return (
+        manifests.join(runs, ["run_id"], "left")
+        .join(counts, ["run_id"], "left")
+        .select(
+            "run_id",
+            "manifest_rows",
+            "ledger_rows",
+            F.coalesce("folder_rows", F.lit(0)).cast("long").alias("folder_rows"),
+            F.col("m_new").eqNullSafe(F.col("l_new")).alias("new_mark_agrees"),
+            F.col("m_old").eqNullSafe(F.col("l_old")).alias("old_mark_agrees"),
+        )
+    )

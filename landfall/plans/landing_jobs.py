@@ -468,3 +468,53 @@ def late_rows_missed(spark: SparkSession, source_dir: str) -> DataFrame:
         _dt.datetime(2025, 4, 20, 2, 0, 0),
         ["TankId", "SensorId", "ReadingTimestamp", "InsertedAt"],
     )
+
+
+# --- the same results stated in SQL over the source tables -------------------------------------
+
+
+def _scheduled_sql(table_file: str, spec: TableSpec, label: str) -> str:
+    run = Run.named(f"{label}/scheduled", SCHEDULED_START)
+    cursor = f"""(SELECT MAX(last_watermark_value) FROM ingest_ledger
+      WHERE source_catalog = '{spec.source_catalog}' AND source_schema = '{spec.source_schema}'
+        AND source_table = '{spec.source_table}' AND load_status = 'SUCCESS')"""
+    return f"""
+SELECT s.*, '{run.run_id}' AS _ingest_run_id, TIMESTAMP '{SCHEDULED_START}' AS _ingest_load_ts,
+       '{spec.load_type}' AS _ingest_load_type, '{spec.name.dotted}' AS _ingest_source_table
+FROM {table_file} s
+WHERE {cursor} IS NULL OR s.{spec.watermark} > {cursor}
+"""
+
+
+def _full_sql(table_file: str, spec: TableSpec, label: str, suffix: str = "full") -> str:
+    run = Run.named(f"{label}/{suffix}", SCHEDULED_START)
+    return f"""
+SELECT s.*, '{run.run_id}' AS _ingest_run_id, TIMESTAMP '{SCHEDULED_START}' AS _ingest_load_ts,
+       '{spec.load_type}' AS _ingest_load_type, '{spec.name.dotted}' AS _ingest_source_table
+FROM {table_file} s
+"""
+
+
+CUSTOMER_INCR_SQL = _scheduled_sql("customer_master", CUSTOMER, "customer-incr")
+TANK_INCR_SQL = _scheduled_sql("propane_tank", TANK, "tank-incr")
+ADDRESS_INCR_SQL = _scheduled_sql("customer_address", CUSTOMER_ADDRESS, "customer-address-incr")
+TANK_READING_INCR_SQL = _scheduled_sql("tank_reading", TANK_READING, "tank-reading-incr")
+DELIVERY_LINE_INCR_SQL = _scheduled_sql("delivery_line", DELIVERY_LINE, "delivery-line-incr")
+PRODUCT_CATALOG_FULL_SQL = _full_sql("product_catalog", PRODUCT_CATALOG, "product-catalog-full")
+ROUTE_FULL_SQL = _full_sql("route_master", ROUTE, "route-full")
+PRICE_TIER_FULL_SQL = _full_sql("price_tier", PRICE_TIER, "price-tier-full")
+INITIAL_INCR_SQL = _full_sql("customer_master", CUSTOMER, "initial-incr", "first")
+
+LATE_ROWS_SQL = """
+WITH r AS (
+  SELECT *, GREATEST(CAST(InsertedAt - INTERVAL 2 HOUR - INTERVAL 1 MICROSECOND AS DATE) + 1,
+                     DATE '2025-01-01') AS run_day
+  FROM tank_reading),
+s AS (SELECT * FROM r WHERE run_day <= DATE '2025-04-20'),
+d AS (SELECT run_day, MAX(ReadingTimestamp) AS m FROM s GROUP BY run_day),
+c AS (SELECT run_day, MAX(m) OVER (ORDER BY run_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cursor
+      FROM d)
+SELECT s.TankId, s.SensorId, s.ReadingTimestamp, s.InsertedAt, c.cursor
+FROM s JOIN c ON s.run_day = c.run_day
+WHERE s.ReadingTimestamp <= c.cursor
+"""
