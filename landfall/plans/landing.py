@@ -20,6 +20,7 @@ JSON description of the run.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -124,14 +125,15 @@ def manifest_record(
 
 
 def write_manifest(spark: SparkSession, folder: str, record: dict) -> None:
-    """Write the one-line JSON manifest into ``folder``, NULL fields written out."""
-    row = tuple(record.get(f.name) for f in MANIFEST_SCHEMA.fields)
-    (
-        spark.createDataFrame([row], MANIFEST_SCHEMA)
-        .coalesce(1)
-        .write.option("ignoreNullFields", "false")
-        .json(f"{folder}/{MANIFEST}")
-    )
+    """Write the one-line JSON manifest into ``folder``, NULL fields written out.
+
+    It is laid out as Spark's JSON writer lays out a one-partition result (a
+    ``_manifest.json`` folder holding one part file), so ``spark.read.json``
+    reads any number of manifests back, while readers of the data folder skip
+    the hidden name.  One line needs no Spark job.
+    """
+    line = json.dumps({f.name: record.get(f.name) for f in MANIFEST_SCHEMA.fields}, ensure_ascii=False)
+    storage.write_text(spark, f"{folder}/{MANIFEST}/part-00000.json", line + "\n")
 
 
 def read_manifests(spark: SparkSession, folders: Sequence[str]) -> DataFrame:

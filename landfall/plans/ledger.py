@@ -2,7 +2,7 @@
 
 Stored as Parquet, one folder per append.  Appends never rewrite existing
 files, so runs of several tables can append at the same time without losing a
-row, and a crashed append leaves only Spark's hidden ``_temporary`` files.
+row, and a crashed append leaves only a hidden temporary file.
 The ledger is always read with its fixed 13-column schema.
 
 A table's *cursor* is the largest mark among its ``SUCCESS`` rows, matched
@@ -14,9 +14,12 @@ so a backfill logged with a lower mark never moves it back, and a failed run
 from __future__ import annotations
 
 import datetime as _dt
+import io
 import uuid
 from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,21 @@ from landfall.plans import storage
 
 ROWS_PER_FILE = 1_000_000
 
+# The ledger layout as Arrow types: text, zone-less microsecond timestamps, 64-bit counts.
+_ARROW_LEDGER = pa.schema(
+    [
+        (
+            f.name,
+            pa.timestamp("us")
+            if f.dataType.typeName() == "timestamp_ntz"
+            else pa.int64()
+            if f.dataType.typeName() == "long"
+            else pa.string(),
+        )
+        for f in LEDGER_SCHEMA.fields
+    ]
+)
+
 
 def empty_ledger(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA)
@@ -93,12 +111,22 @@ class Ledger:
         return f"{self.path}/entry-{stamp}-{label}-{uuid.uuid4().hex[:8]}"
 
     def append(self, records: Iterable[Mapping]) -> None:
-        """Append rows, each a mapping of ledger columns (missing ones are NULL)."""
-        rows = [tuple(r.get(c) for c in LEDGER_COLUMNS) for r in records]
-        if not rows:
+        """Append rows, each a mapping of ledger columns (missing ones are NULL).
+
+        A run appends one row, so the row is written as one small Parquet file
+        straight from the driver (staged, then renamed into its own folder)
+        rather than through a distributed write job.
+        """
+        records = list(records)
+        if not records:
             return
-        df = self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1)
-        df.write.parquet(self._new_entry(str(rows[0][LEDGER_COLUMNS.index("run_id")])))
+        table = pa.Table.from_pylist(
+            [{c: r.get(c) for c in LEDGER_COLUMNS} for r in records], schema=_ARROW_LEDGER
+        )
+        buf = io.BytesIO()
+        pq.write_table(table, buf)
+        entry = self._new_entry(str(records[0].get("run_id")))
+        storage.write_bytes(self.spark, f"{entry}/part-00000.parquet", buf.getvalue())
 
     def import_rows(self, df: DataFrame) -> None:
         """Append the rows of an existing ledger table, such as one kept elsewhere."""

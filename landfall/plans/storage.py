@@ -69,14 +69,25 @@ def name_of(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file (overwriting)."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one small file: to a hidden name beside it, then renamed into place.
+
+    A reader never sees a partly written file.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    tmp = _path(spark, f"{path.rsplit('/', 1)[0]}/_tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
+    fs.mkdirs(p.getParent())
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not publish {path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
