@@ -498,11 +498,13 @@ def read_committed(
     folders = committed_folders(spark, layout, ledger, name)
     if not folders:
         return None
-    return (
-        spark.read.option("mergeSchema", "true")
-        .option("basePath", layout.increments_root)
-        .parquet(*folders)
-    )
+    reader = spark.read.option("mergeSchema", "true")
+    newest = {c.lower() for c in spark.read.parquet(folders[-1]).columns}
+    if not newest & {"ingestion_date", "run_id"}:
+        # Folder keys become columns only when no landed column has their name,
+        # so a source column called run_id keeps its own values.
+        reader = reader.option("basePath", layout.increments_root)
+    return reader.parquet(*folders)
 
 
 def manifest_ledger_check(
