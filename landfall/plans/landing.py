@@ -85,7 +85,14 @@ class WriteStats:
     max_mark: _dt.datetime | None
 
 
-def observed_write(df: DataFrame, path: str, watermark: str | None) -> WriteStats:
+# Rows per landed file at most: a JDBC slice is one task, and without a cap a
+# large table would land as a few huge files.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
+def observed_write(
+    df: DataFrame, path: str, watermark: str | None, max_rows_per_file: int = MAX_ROWS_PER_FILE
+) -> WriteStats:
     """Write ``df`` as Parquet to ``path`` and observe its count and largest mark.
 
     The count and maximum are collected by the write itself, so the source is
@@ -95,7 +102,12 @@ def observed_write(df: DataFrame, path: str, watermark: str | None) -> WriteStat
     metrics = [F.count(F.lit(1)).alias("rows")]
     if watermark is not None:
         metrics.append(F.max(F.col(f"`{watermark}`")).alias("mark"))
-    df.observe(obs, *metrics).write.mode("errorifexists").parquet(path)
+    (
+        df.observe(obs, *metrics)
+        .write.mode("errorifexists")
+        .option("maxRecordsPerFile", max_rows_per_file)
+        .parquet(path)
+    )
     got = obs.get
     return WriteStats(int(got.get("rows") or 0), got.get("mark"))
 

@@ -135,6 +135,21 @@ class Ledger:
     def cursor(self, name: TableName) -> _dt.datetime | None:
         return cursor_of(self.rows(), name)
 
+    def entries(self) -> list[str]:
+        """The visible append and compacted folders."""
+        return [
+            p for p in storage.list_dirs(self.spark, self.path)
+            if not storage.name_of(p).startswith(("_", "."))
+        ]
+
+    def compact_if_over(self, max_entries: int = 256) -> str | None:
+        """Compact once more than ``max_entries`` folders have piled up.
+
+        Every run appends a folder, and every cursor lookup lists them all, so
+        a ledger compacted now and then keeps lookups cheap.
+        """
+        return self.compact() if len(self.entries()) > max_entries else None
+
     def compact(self) -> str | None:
         """Rewrite the current append folders into few files; returns the new folder.
 
@@ -144,10 +159,7 @@ class Ledger:
         folders it replaces are then moved under the hidden ``_compacted``
         folder, which readers skip.
         """
-        entries = [
-            p for p in storage.list_dirs(self.spark, self.path)
-            if not storage.name_of(p).startswith(("_", "."))
-        ]
+        entries = self.entries()
         if len(entries) < 2:
             return None
         label = uuid.uuid4().hex[:12]

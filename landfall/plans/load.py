@@ -226,13 +226,15 @@ def load_tables(
     max_parallel: int = 2,
     retries: int = 0,
     clock: Callable[[], Run] | None = None,
+    compact_over: int = 256,
 ) -> list[SpecOutcome]:
     """Land every spec into one root and one ledger, isolating failures.
 
     Up to ``max_parallel`` tables run at once on the one session; a failed
     table is retried up to ``retries`` times, each attempt with a new run id.
-    Refused specs run nothing and log nothing.  Returns one outcome per spec,
-    in input order.
+    Refused specs run nothing and log nothing.  Afterwards the ledger is
+    compacted if more than ``compact_over`` append folders have piled up.
+    Returns one outcome per spec, in input order.
     """
     refused = refused_specs(specs)
     ledger.ensure()
@@ -265,6 +267,7 @@ def load_tables(
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
         for i, res in zip(todo, pool.map(attempt, todo)):
             outcomes[i] = res
+    ledger.compact_if_over(compact_over)
     return [o for o in outcomes if o is not None]
 
 
