@@ -416,7 +416,7 @@ def compact_committed(
     layout: TableLayout,
     ledger: DataFrame,
     name: TableName,
-    rows_per_file: int = 2_000_000,
+    bytes_per_file: int = 256 * 1024 * 1024,
 ) -> list[str]:
     """Rewrite committed increment folders into few large files, rows unchanged.
 
@@ -437,8 +437,8 @@ def compact_committed(
         .option("basePath", layout.increments_root)
         .parquet(*[p for _, _, p in folders])
     )
-    total = rows.count()
-    files = max(1, -(-total // rows_per_file))
+    size = sum(storage.content_bytes(spark, p) for _, _, p in folders)
+    files = max(1, -(-size // bytes_per_file))
     label = f"compaction-{uuid.uuid4().hex[:12]}"
     staging = f"{layout.table_root}/_staging/{label}"
     (
@@ -446,15 +446,15 @@ def compact_committed(
         .write.partitionBy("ingestion_date", "run_id")
         .parquet(staging)
     )
-    done = []
+    manifests, swaps = [], []
     for d, r, p in folders:
         new = f"{staging}/ingestion_date={d}/run_id={r}"
-        manifest = f"{p}/_manifest.json"
-        if storage.exists(spark, manifest):
-            storage.rename(spark, manifest, f"{new}/_manifest.json")
-        storage.rename(spark, p, f"{layout.table_root}/_replaced/{label}/ingestion_date={d}/run_id={r}")
-        storage.rename(spark, new, p)
-        done.append(p)
+        if storage.exists(spark, f"{p}/_manifest.json"):
+            manifests.append((f"{p}/_manifest.json", f"{new}/_manifest.json"))
+        swaps.append((p, f"{layout.table_root}/_replaced/{label}/ingestion_date={d}/run_id={r}", new))
+    storage.rename_many(spark, manifests)
+    storage.swap_many(spark, swaps)
+    done = [p for _, _, p in folders]
     storage.remove_own(spark, staging)
     return done
 

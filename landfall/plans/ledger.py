@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from landfall.model import LEDGER_COLUMNS, LEDGER_SCHEMA, SUCCESS, TableName
 from landfall.plans import storage
 
-ROWS_PER_FILE = 1_000_000
+BYTES_PER_FILE = 128 * 1024 * 1024
 
 # The ledger layout as Arrow types: text, zone-less microsecond timestamps, 64-bit counts.
 _ARROW_LEDGER = pa.schema(
@@ -159,21 +159,34 @@ class Ledger:
         folders it replaces are then moved under the hidden ``_compacted``
         folder, which readers skip.
         """
-        entries = self.entries()
-        if len(entries) < 2:
+        lock = f"{self.path}/_compaction.lock"
+        if not storage.create_marker(self.spark, lock):
             return None
-        label = uuid.uuid4().hex[:12]
-        current = (
-            self.spark.read.schema(LEDGER_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .parquet(*entries)
-        )
-        count = current.count()
-        files = max(1, -(-count // ROWS_PER_FILE))
-        staging = f"{self.path}/_staging/{label}"
-        current.coalesce(files).write.parquet(staging)
-        target = f"{self.path}/compacted-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{label}"
-        storage.rename(self.spark, staging, target)
-        for e in entries:
-            storage.rename(self.spark, e, f"{self.path}/_compacted/{label}/{storage.name_of(e)}")
+        try:
+            entries = self.entries()
+            if len(entries) < 2:
+                return None
+            label = uuid.uuid4().hex[:12]
+            current = (
+                self.spark.read.schema(LEDGER_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .parquet(*entries)
+            )
+            # Size the output from bytes on disk rather than a counting pass: a
+            # one-row append is a few kilobytes, earlier compactions are measured.
+            size = sum(
+                storage.content_bytes(self.spark, e) if storage.name_of(e).startswith("compacted-") else 4096
+                for e in entries
+            )
+            files = max(1, -(-size // BYTES_PER_FILE))
+            staging = f"{self.path}/_staging/{label}"
+            current.coalesce(files).write.parquet(staging)
+            target = f"{self.path}/compacted-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{label}"
+            storage.rename(self.spark, staging, target)
+            storage.rename_many(
+                self.spark,
+                [(e, f"{self.path}/_compacted/{label}/{storage.name_of(e)}") for e in entries],
+            )
+        finally:
+            storage.remove_own(self.spark, lock)
         return target

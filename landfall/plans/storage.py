@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +52,56 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def rename_many(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 16) -> None:
+    """Several independent moves at once (each is one metadata call on the store)."""
+    if len(moves) <= 1:
+        for src, dst in moves:
+            rename(spark, src, dst)
+        return
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(lambda m: rename(spark, *m), moves))
+
+
+def swap_many(spark: SparkSession, swaps: list[tuple[str, str, str]], threads: int = 16) -> None:
+    """For each (current, aside, new): move current to aside, then new to current.
+
+    Swaps run in parallel; within one swap a reader can miss that folder for a
+    moment but never sees both versions.
+    """
+
+    def one(s):
+        rename(spark, s[0], s[1])
+        rename(spark, s[2], s[0])
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(one, swaps))
+
+
+def create_marker(spark: SparkSession, path: str, stale_after_s: int = 6 * 3600) -> bool:
+    """Create an empty file only if it is absent; False if another holder has it.
+
+    A marker older than ``stale_after_s`` is taken to be left by a crashed
+    holder and is moved aside (under ``_stale``) before trying again.
+    """
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        age = time.time() - fs.getFileStatus(p).getModificationTime() / 1000
+        if age < stale_after_s:
+            return False
+        rename(spark, path, f"{path.rsplit('/', 1)[0]}/_stale/{name_of(path)}-{uuid.uuid4().hex[:8]}")
+    try:
+        fs.create(p, False).close()
+    except Exception:
+        return False
+    return True
+
+
+def content_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path``."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (a staging folder)."""
     fs, p = _fs(spark, path)
