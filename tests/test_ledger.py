@@ -80,3 +80,13 @@ def test_compaction_keeps_rows_and_cursors(spark, tmp_path):
     assert ledger.cursor(TableName("c", "dbo", "t")) == d(12)
     visible = [p for p in storage.list_dirs(spark, ledger.path) if not storage.name_of(p).startswith("_")]
     assert len(visible) <= 2
+
+
+def test_concurrent_compactions_do_not_duplicate_rows(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    for i in range(10):
+        ledger.append([rec("c", "t", "incr", "SUCCESS", d(1 + i), f"r{i}")])
+    with ThreadPoolExecutor(2) as pool:
+        results = list(pool.map(lambda _: ledger.compact(), range(2)))
+    assert sum(r is not None for r in results) == 1
+    assert sorted(r.run_id for r in ledger.rows().collect()) == sorted(f"r{i}" for i in range(10))
