@@ -180,3 +180,15 @@ def test_watermark_cuts_and_distinct_estimate(spark):
         assert abs(below - k * 20000 / 8) <= 0.01 * 20000
     est = df.agg(distinct_key_estimate(df, ["k"]).alias("e")).first().e
     assert abs(est - 997) <= 0.05 * 997
+
+
+def test_load_path_is_one_scan_without_shuffle(spark, tmp_path):
+    path = str(tmp_path / "src")
+    rows = [(i, dt.datetime(2025, 1, 1) + dt.timedelta(hours=i)) for i in range(100)]
+    spark.createDataFrame(rows, "id int, m timestamp_ntz").write.parquet(path)
+    spec = TableSpec("c", "s", "t", "id", "m", "incr")
+    df = with_audit(since(spark.read.parquet(path), "m", dt.datetime(2025, 1, 2), until=dt.datetime(2025, 1, 3)), spec, Run())
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
+    assert "GreaterThan(m," in plan and "LessThanOrEqual(m," in plan
+    assert plan.startswith("*(1)")
