@@ -25,7 +25,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall.functions.slicing import key_slice
 from landfall.operators.keyed import latest_per_key

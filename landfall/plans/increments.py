@@ -18,10 +18,10 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.functions.expressions import ntz
+from landfall.functions.expressions import mark_as_text, ntz
 from landfall.model import FAILED, LOAD_TS_COL, RUN_ID_COL, INCR, TableName
 from landfall.operators.keyed import (
     distinct_versions,
@@ -31,7 +31,7 @@ from landfall.operators.keyed import (
 )
 from landfall.plans import storage
 from landfall.plans.bronze import CurrentStateTable
-from landfall.plans.landing import TableLayout
+from landfall.plans.landing import TableLayout, read_manifests
 from landfall.plans.ledger import as_ledger, committed_run_ids, success_rows
 from landfall.plans.propane import ADDRESS, ADDRESS_COLUMNS, ADDRESS_KEYS, read
 from landfall.plans.sizing import join_small
@@ -516,11 +516,6 @@ def manifest_ledger_check(
     (the manifest's new mark is the ledger mark as text) and old_mark_agrees
     (the manifest's old mark is the cursor before the run, as text).
     """
-    from pyspark.sql import Window
-
-    from landfall.functions.expressions import mark_as_text
-    from landfall.plans.landing import read_manifests
-
     folders = committed_folders(spark, layout, ledger, name)
     manifests = read_manifests(spark, folders).select(
         "run_id",
@@ -530,6 +525,7 @@ def manifest_ledger_check(
     )
     landed = read_committed(spark, layout, ledger, name)
     counts = landed.groupBy("run_id").agg(F.count(F.lit(1)).alias("folder_rows"))
+    # One table's successful runs: a single window partition bounded by the run count.
     before = Window.orderBy("load_timestamp", "run_id").rowsBetween(Window.unboundedPreceding, -1)
     runs = (
         success_rows(ledger, name)

@@ -4,9 +4,7 @@ import datetime as dt
 import random
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from landfall.functions import error_type, key_parts, key_slice, mark_as_text, slice_predicates
 from landfall.operators.keyed import latest_per_key, reconcile, snapshot_diff, version_history
