@@ -83,25 +83,28 @@ class CurrentStateTable:
             return []
         current = self.generations()
         old = [current[b][1] for b in touched if b in current]
-        batch = latest_per_key(incoming, self.keys, self.order)
+        rows = incoming
         if old:
-            existing = self.spark.read.parquet(*old).select(*columns)
-            batch = latest_per_key(existing.unionByName(batch), self.keys, self.order)
+            rows = self.spark.read.parquet(*old).select(*columns).unionByName(incoming)
+        # One aggregation over old and new rows: a single shuffle by key.
+        merged = latest_per_key(rows, self.keys, self.order)
         gen = 1 + max((g for g, _ in current.values()), default=0)
         label = uuid.uuid4().hex[:12]
         staging = f"{self.path}/_staging/{label}"
-        batch.withColumn(_BUCKET, self._bucket_of()).write.partitionBy(_BUCKET).parquet(staging)
-        for b in touched:
-            src = f"{staging}/{_BUCKET}={b}"
-            if not storage.exists(self.spark, src):
-                continue
-            storage.rename(self.spark, src, f"{self.path}/{_BUCKET}={b:05d}/gen={gen:08d}")
-            if b in current:
-                old_gen, old_path = current[b]
-                storage.rename(
-                    self.spark,
-                    old_path,
-                    f"{self.path}/_replaced/{_BUCKET}={b:05d}/gen={old_gen:08d}",
-                )
+        merged.withColumn(_BUCKET, self._bucket_of()).write.partitionBy(_BUCKET).parquet(staging)
+        written = [b for b in touched if storage.exists(self.spark, f"{staging}/{_BUCKET}={b}")]
+        # New generations first (readers take the highest), then the old ones out.
+        storage.rename_many(
+            self.spark,
+            [(f"{staging}/{_BUCKET}={b}", f"{self.path}/{_BUCKET}={b:05d}/gen={gen:08d}") for b in written],
+        )
+        storage.rename_many(
+            self.spark,
+            [
+                (current[b][1], f"{self.path}/_replaced/{_BUCKET}={b:05d}/gen={current[b][0]:08d}")
+                for b in written
+                if b in current
+            ],
+        )
         storage.remove_own(self.spark, staging)
         return touched
