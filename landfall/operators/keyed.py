@@ -111,16 +111,35 @@ def version_history(
     )
 
 
+def _key_fingerprint(df: DataFrame, keys: Sequence[str], columns: Sequence[str], tag: str) -> DataFrame:
+    """One row per key: its row count, smallest and largest row, and a hash sum of its rows.
+
+    A grouped aggregate (partial in every map task), so a key held by many
+    rows is reduced before the shuffle and never paired row by row.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in columns])
+    hashed = F.xxhash64(*[F.col(f"`{c}`") for c in columns]).cast("decimal(38,0)")
+    return df.groupBy(*keys).agg(
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            F.min(row).alias("lo"),
+            F.max(row).alias("hi"),
+            F.sum(hashed).alias("h"),
+        ).alias(tag)
+    )
+
+
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys whose rows differ between two snapshots: 'insert', 'delete' or 'update'.
 
     Rows compare on every column, NULL equal to NULL; unchanged keys are left
-    out.  One full outer join on the keys: both snapshots are shuffled once by
-    key and the comparison runs inside the join's codegen stage.
+    out.  Each snapshot is first reduced to one fingerprint per key (for a
+    unique key, the row itself), then the two are joined one-to-one on the
+    key, so a key repeated in both snapshots never multiplies into pairs.
     """
     columns = [c for c in new.columns if c not in keys]
-    o = old.select(*keys, F.struct(*[F.col(f"`{c}`") for c in columns]).alias("__old"))
-    n = new.select(*keys, F.struct(*[F.col(f"`{c}`") for c in columns]).alias("__new"))
+    o = _key_fingerprint(old, keys, columns, "__old")
+    n = _key_fingerprint(new, keys, columns, "__new")
     joined = o.join(n, list(keys), "full_outer")
     change = (
         F.when(F.col("__old").isNull(), F.lit("insert"))

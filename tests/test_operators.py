@@ -190,3 +190,14 @@ def test_load_path_is_one_scan_without_shuffle(spark, tmp_path):
     assert "Exchange" not in plan and plan.count("FileScan") == 1
     assert "GreaterThan(m," in plan and "LessThanOrEqual(m," in plan
     assert plan.startswith("*(1)")
+
+
+def test_snapshot_diff_with_repeated_keys_does_not_pair_rows(spark):
+    old = spark.createDataFrame([(1, "a")] * 50 + [(2, "b"), (2, "c")], "id int, s string")
+    new = spark.createDataFrame([(1, "a")] * 50 + [(2, "c"), (2, "b"), (3, "x")], "id int, s string")
+    got = sorted(tuple(r) for r in snapshot_diff(old, new, ["id"]).collect())
+    assert got == [(3, "insert")]
+    new2 = spark.createDataFrame([(1, "a")] * 49 + [(2, "b"), (2, "c")], "id int, s string")
+    assert sorted(tuple(r) for r in snapshot_diff(old, new2, ["id"]).collect()) == [(1, "update")]
+    plan = snapshot_diff(old, new, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
