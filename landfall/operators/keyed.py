@@ -86,15 +86,21 @@ def version_history(
     ``valid_to`` as the next version's ``valid_from`` (NULL for the last) and
     ``is_current``.
 
-    The window is partitioned by key; a key's rows are the versions landed for
-    it, one per run that saw it change, so a partition is bounded by the
-    number of runs rather than by the table size.
+    The window is partitioned by key.  After exact repeats are collapsed, a
+    key's rows are the distinct versions landed for it, at most one per run
+    that saw it change, so a partition is bounded by the number of runs
+    rather than by the table size.
     """
     attrs = F.struct(*[F.col(f"`{a}`") for a in attributes])
     tiebreak = [F.col(f"`{a}`") for a in attributes]
     w = Window.partitionBy(*keys).orderBy(*[F.col(f"`{o}`") for o in order], *tiebreak)
+    # Exact repeats never start a version, so they are collapsed first; the
+    # distinct runs as a partial aggregate, shrinking a hot key map-side.
+    needed = list(dict.fromkeys([*keys, *attributes, *carried, *order]))
     starts = (
-        df.withColumn("__attrs", attrs)
+        df.select(*[F.col(f"`{c}`") for c in needed])
+        .distinct()
+        .withColumn("__attrs", attrs)
         .withColumn("__prev", F.lag("__attrs").over(w))
         .where(F.col("__prev").isNull() | ~F.col("__attrs").eqNullSafe(F.col("__prev")))
     )

@@ -197,6 +197,34 @@ ADDRESS_ATTRIBUTES = [
 ]
 
 
+SCD2_SQL = f"""
+WITH c AS ({COMMITTED_SQL}),
+d AS (SELECT DISTINCT CustomerId, AddressId, AddressType, Line1, Line2, City, StateCode, PostalCode, Latitude, Longitude, IsPrimary, ModifiedDate, _ingest_load_ts FROM c),
+l AS (
+  SELECT *, ROW_NUMBER() OVER w AS rn,
+         LAG(AddressType) OVER w AS p_AddressType,
+         LAG(Line1) OVER w AS p_Line1,
+         LAG(Line2) OVER w AS p_Line2,
+         LAG(City) OVER w AS p_City,
+         LAG(StateCode) OVER w AS p_StateCode,
+         LAG(PostalCode) OVER w AS p_PostalCode,
+         LAG(Latitude) OVER w AS p_Latitude,
+         LAG(Longitude) OVER w AS p_Longitude,
+         LAG(IsPrimary) OVER w AS p_IsPrimary
+  FROM d
+  WINDOW w AS (PARTITION BY CustomerId, AddressId
+               ORDER BY _ingest_load_ts NULLS FIRST, ModifiedDate NULLS FIRST, AddressType NULLS FIRST, Line1 NULLS FIRST, Line2 NULLS FIRST, City NULLS FIRST, StateCode NULLS FIRST, PostalCode NULLS FIRST, Latitude NULLS FIRST, Longitude NULLS FIRST, IsPrimary NULLS FIRST)),
+s AS (SELECT * FROM l WHERE rn = 1 OR AddressType IS DISTINCT FROM p_AddressType OR Line1 IS DISTINCT FROM p_Line1 OR Line2 IS DISTINCT FROM p_Line2 OR City IS DISTINCT FROM p_City OR StateCode IS DISTINCT FROM p_StateCode OR PostalCode IS DISTINCT FROM p_PostalCode OR Latitude IS DISTINCT FROM p_Latitude OR Longitude IS DISTINCT FROM p_Longitude OR IsPrimary IS DISTINCT FROM p_IsPrimary)
+SELECT CustomerId, AddressId, AddressType, Line1, Line2, City, StateCode, PostalCode, Latitude, Longitude, IsPrimary, ModifiedDate,
+       _ingest_load_ts AS valid_from,
+       LEAD(_ingest_load_ts) OVER (PARTITION BY CustomerId, AddressId
+           ORDER BY _ingest_load_ts NULLS FIRST, ModifiedDate NULLS FIRST, AddressType NULLS FIRST, Line1 NULLS FIRST, Line2 NULLS FIRST, City NULLS FIRST, StateCode NULLS FIRST, PostalCode NULLS FIRST, Latitude NULLS FIRST, Longitude NULLS FIRST, IsPrimary NULLS FIRST) AS valid_to,
+       LEAD(_ingest_load_ts) OVER (PARTITION BY CustomerId, AddressId
+           ORDER BY _ingest_load_ts NULLS FIRST, ModifiedDate NULLS FIRST, AddressType NULLS FIRST, Line1 NULLS FIRST, Line2 NULLS FIRST, City NULLS FIRST, StateCode NULLS FIRST, PostalCode NULLS FIRST, Latitude NULLS FIRST, Longitude NULLS FIRST, IsPrimary NULLS FIRST) IS NULL AS is_current
+FROM s
+"""
+
+
 def scd2_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of each address key: one row per version with its validity."""
     rows = committed_address_rows(spark, source_dir)
@@ -358,6 +386,20 @@ def snapshot_delete_detection(spark: SparkSession, source_dir: str) -> DataFrame
     return deleted_keys(rows, read(spark, source_dir, "customer_address"), ADDRESS_KEYS)
 
 
+SOURCE_RECONCILE_SQL = f"""
+WITH c AS ({COMMITTED_SQL}),
+l AS (SELECT * FROM (SELECT c.*, ROW_NUMBER() OVER (PARTITION BY CustomerId, AddressId
+        ORDER BY _ingest_load_ts DESC, ModifiedDate DESC NULLS LAST) AS rn FROM c) WHERE rn = 1),
+s AS (SELECT DISTINCT * FROM customer_address)
+SELECT COALESCE(s.CustomerId, l.CustomerId) AS CustomerId, COALESCE(s.AddressId, l.AddressId) AS AddressId,
+       CASE WHEN l.CustomerId IS NULL THEN 'only_source'
+            WHEN s.CustomerId IS NULL THEN 'only_landed'
+            WHEN s.CustomerId IS NOT DISTINCT FROM l.CustomerId AND s.AddressId IS NOT DISTINCT FROM l.AddressId AND s.AddressType IS NOT DISTINCT FROM l.AddressType AND s.Line1 IS NOT DISTINCT FROM l.Line1 AND s.Line2 IS NOT DISTINCT FROM l.Line2 AND s.City IS NOT DISTINCT FROM l.City AND s.StateCode IS NOT DISTINCT FROM l.StateCode AND s.PostalCode IS NOT DISTINCT FROM l.PostalCode AND s.Latitude IS NOT DISTINCT FROM l.Latitude AND s.Longitude IS NOT DISTINCT FROM l.Longitude AND s.IsPrimary IS NOT DISTINCT FROM l.IsPrimary AND s.ModifiedDate IS NOT DISTINCT FROM l.ModifiedDate THEN 'same'
+            ELSE 'different' END AS status
+FROM s FULL OUTER JOIN l ON s.CustomerId = l.CustomerId AND s.AddressId = l.AddressId
+"""
+
+
 def source_landing_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each address key: only in the source, only landed, the same, or different."""
     rows = committed_address_rows(spark, source_dir)
