@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -98,7 +99,8 @@ def observed_write(
     The count and maximum are collected by the write itself, so the source is
     read exactly once and the landed rows are exactly the counted rows.
     """
-    obs = Observation("landed")
+    # A name of its own: runs of several tables may write at the same time.
+    obs = Observation(f"landed_{uuid.uuid4().hex}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if watermark is not None:
         metrics.append(F.max(F.col(f"`{watermark}`")).alias("mark"))

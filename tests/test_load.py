@@ -274,3 +274,15 @@ def test_table_name_helpers():
     name = TableName("cat", "sch", "t`x")
     assert name.dotted == "cat.sch.t`x"
     assert name.quoted == "`cat`.`sch`.`t``x`"
+
+
+def test_parallel_runs_count_their_own_rows(spark, tmp_path):
+    frames = {f"t{n}": spark.range(n * 100).selectExpr("cast(id as int) id", "'x' name",
+                                                        "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0,0,0,0,0,0,id) modified")
+              for n in range(1, 7)}
+    specs = [TableSpec("c", "dbo", name, "id", "modified", "incr") for name in frames]
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    outcomes = load_tables(spark, specs, FrameSource(frames), str(tmp_path / "l"), ledger, max_parallel=6)
+    assert [(o.spec.source_table, o.rows_loaded) for o in outcomes] == [(f"t{n}", n * 100) for n in range(1, 7)]
+    marks = {r.source_table: r.last_watermark_value for r in ledger.rows().collect()}
+    assert marks == {f"t{n}": dt.datetime(2024, 1, 1) + dt.timedelta(seconds=n * 100 - 1) for n in range(1, 7)}
