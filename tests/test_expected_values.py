@@ -69,3 +69,21 @@ def test_catalog_source_resolves_awkward_names(spark):
     name = TableName(catalog, "dbo", "o'brien.x y")
     got = CatalogSource().read(spark, name, ["id"], 1).collect()
     assert [tuple(r) for r in got] == [(1, "x")]
+
+
+def test_jdbc_slices_push_the_incremental_bound(spark):
+    from landfall.operators.landing import since
+    from landfall.sources.jdbc import JdbcSource
+
+    url = f"jdbc:derby:memory:push_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = [(i, i % 3, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)) for i in range(40)]
+    spark.createDataFrame(rows, "a int, b int, m timestamp_ntz").write.jdbc(url, "T", properties=props)
+    source = JdbcSource(url, props, dialect="derby", tables={"t": "T"})
+    df = source.read(spark, TableName("c", "dbo", "t"), ["a", "b"], 4)
+    assert df.rdd.getNumPartitions() == 4
+    bounded = since(df, "m", dt.datetime(2024, 1, 2))
+    plan = bounded._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [*IsNotNull(m), *GreaterThan(m," in plan
+    assert bounded.count() == sum(1 for r in rows if r[2] > dt.datetime(2024, 1, 2))
+    assert df.schema["m"].dataType.simpleString() == "timestamp_ntz"
