@@ -518,3 +518,53 @@ SELECT s.TankId, s.SensorId, s.ReadingTimestamp, s.InsertedAt, c.cursor
 FROM s JOIN c ON s.run_day = c.run_day
 WHERE s.ReadingTimestamp <= c.cursor
 """
+
+
+# --- what the landing root holds ------------------------------------------------------------------
+
+
+def storage_report(spark: SparkSession, layout: TableLayout, table: str) -> DataFrame:
+    """Files, bytes and rows per landed folder of one table (snapshot or increment).
+
+    Read from Spark's per-file metadata columns, so the report is one pass
+    over the landed files, however many folders there are; many small files
+    in a folder mark it for compaction.
+    """
+    frames = []
+    for load_type, path in (("full", layout.snapshot_path), ("incr", layout.increments_root)):
+        if not storage.exists(spark, path):
+            continue
+        df = spark.read.option("mergeSchema", "true").parquet(path)
+        if load_type == "incr":
+            folder = df.select(F.col("ingestion_date"), F.col("run_id"), F.col("_metadata.file_path").alias("f"),
+                               F.col("_metadata.file_size").alias("s"))
+        else:
+            folder = df.select(F.lit(None).cast("date").alias("ingestion_date"), F.lit(None).cast("string").alias("run_id"),
+                               F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
+        per_file = folder.groupBy("ingestion_date", "run_id", "f").agg(F.count(F.lit(1)).alias("n"), F.max("s").alias("s"))
+        frames.append(
+            per_file.groupBy("ingestion_date", "run_id").agg(
+                F.count(F.lit(1)).alias("files"), F.sum("s").alias("bytes"), F.sum("n").alias("rows")
+            ).select(F.lit(table).alias("source_table"), F.lit(load_type).alias("load_type"),
+                     "ingestion_date", "run_id", "files", "bytes", "rows")
+        )
+    if not frames:
+        return spark.createDataFrame([], "source_table string, load_type string, ingestion_date date, "
+                                         "run_id string, files long, bytes long, rows long")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def landing_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the scheduled job's six tables, then report files, bytes and rows per landed folder."""
+    ws = Workspace.new(spark, "file-report")
+    ledger = ws.ledger
+    ledger.import_rows(read(spark, source_dir, "ingest_ledger"))
+    load_tables(spark, JOB_SPECS, erp_source(source_dir), ws.root, ledger, max_parallel=2, retries=1)
+    reports = [storage_report(spark, ws.layout(spec), spec.source_table) for spec in JOB_SPECS]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out

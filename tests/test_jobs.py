@@ -186,3 +186,12 @@ def test_spec_checks(spark, sf01):
     assert ("address_increment", "_ingest_run_id", "audit") in reserved
     assert ("address_increment", "run_id", "folder") in reserved
     assert ("table_spec", "load_type", "folder") in reserved
+
+
+def test_landing_file_report_counts_landed_rows(spark, sf01):
+    report = landing_jobs.landing_file_report(spark, sf01).collect()
+    assert {r.source_table for r in report} == {"Customer", "Tank", "CustomerAddress", "TankReading", "ProductCatalog", "Route"}
+    assert all(r.files >= 1 and r.bytes > 0 and r.rows > 0 for r in report)
+    pending = {r.source_table: r.pending_rows for r in profiling.watermark_freshness_lag(spark, sf01).collect()}
+    incr = {r.source_table: r.rows for r in report if r.load_type == "incr"}
+    assert all(incr[t] == pending[t] for t in incr)
