@@ -230,7 +230,8 @@ def load_tables(
 ) -> list[SpecOutcome]:
     """Land every spec into one root and one ledger, isolating failures.
 
-    Up to ``max_parallel`` tables run at once on the one session; a failed
+    Up to ``max_parallel`` tables run at once on the one session (two specs of
+    one table run one after the other); a failed
     table is retried up to ``retries`` times, each attempt with a new run id.
     Refused specs run nothing and log nothing.  Afterwards the ledger is
     compacted if more than ``compact_over`` append folders have piled up.
@@ -263,10 +264,20 @@ def load_tables(
             break
         return result
 
-    todo = [i for i in range(len(specs)) if i not in refused]
+    # Runs of one table never overlap: specs naming the same table run one
+    # after another, in list order, each starting from the previous cursor.
+    groups: dict[str, list[int]] = {}
+    for i in range(len(specs)):
+        if i not in refused:
+            groups.setdefault(specs[i].name.dotted, []).append(i)
+
+    def attempt_group(indices: list[int]) -> list[tuple[int, SpecOutcome]]:
+        return [(i, attempt(i)) for i in indices]
+
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        for i, res in zip(todo, pool.map(attempt, todo)):
-            outcomes[i] = res
+        for done in pool.map(attempt_group, groups.values()):
+            for i, res in done:
+                outcomes[i] = res
     ledger.compact_if_over(compact_over)
     return [o for o in outcomes if o is not None]
 

@@ -286,3 +286,12 @@ def test_parallel_runs_count_their_own_rows(spark, tmp_path):
     assert [(o.spec.source_table, o.rows_loaded) for o in outcomes] == [(f"t{n}", n * 100) for n in range(1, 7)]
     marks = {r.source_table: r.last_watermark_value for r in ledger.rows().collect()}
     assert marks == {f"t{n}": dt.datetime(2024, 1, 1) + dt.timedelta(seconds=n * 100 - 1) for n in range(1, 7)}
+
+
+def test_repeated_specs_of_one_table_run_in_turn(spark, tmp_path):
+    frame = spark.createDataFrame([(1, "a", ts(1)), (2, "b", ts(2))], SCHEMA)
+    spec = TableSpec("c", "dbo", "t", "id", "modified", "incr")
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    outcomes = load_tables(spark, [spec, spec, spec], FrameSource({"t": frame}), str(tmp_path / "l"), ledger,
+                           max_parallel=3)
+    assert [o.rows_loaded for o in outcomes] == [2, 0, 0]
