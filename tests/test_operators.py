@@ -4,6 +4,7 @@ import datetime as dt
 import random
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions import error_type, key_parts, key_slice, mark_as_text, slice_predicates
@@ -201,3 +202,19 @@ def test_snapshot_diff_with_repeated_keys_does_not_pair_rows(spark):
     assert sorted(tuple(r) for r in snapshot_diff(old, new2, ["id"]).collect()) == [(1, "update")]
     plan = snapshot_diff(old, new, ["id"])._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_since_on_zoned_and_date_columns(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame(
+            [(1, "2025-01-01T00:00:00Z", "2025-01-01"), (2, "2025-01-01T00:00:01Z", "2025-01-02")],
+            "id int, t string, d string",
+        ).select("id", F.to_timestamp("t").alias("t"), F.to_date("d").alias("d"))
+        mark = dt.datetime(2025, 1, 1, 0, 0, 0)
+        assert [r.id for r in since(df, "t", mark).collect()] == [2]
+        assert [r.id for r in since(df, "d", mark).collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
