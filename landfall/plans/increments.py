@@ -413,14 +413,10 @@ def source_landing_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
 def _run_folders(spark: SparkSession, layout: TableLayout) -> list[tuple[str, str, str]]:
     """(ingestion_date, run_id, path) of every published increment folder."""
     out = []
-    for d in storage.list_dirs(spark, layout.increments_root):
-        dname = storage.name_of(d)
-        if not dname.startswith("ingestion_date="):
-            continue
-        for r in storage.list_dirs(spark, d):
-            rname = storage.name_of(r)
-            if rname.startswith("run_id="):
-                out.append((dname.split("=", 1)[1], rname.split("=", 1)[1], r))
+    for path in storage.glob_dirs(spark, f"{layout.increments_root}/ingestion_date=*/run_id=*"):
+        run = storage.name_of(path)
+        date = storage.name_of(path[: -len(run) - 1])
+        out.append((date.split("=", 1)[1], run.split("=", 1)[1], path))
     return out
 
 

@@ -117,6 +117,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a Hadoop glob pattern (one listing call per pattern level)."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return [str(s.getPath().toString()) for s in (found or []) if s.isDirectory()]
+
+
 def name_of(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
