@@ -149,24 +149,29 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode("utf-8"))
 
 
-def work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
 
-    The folder named by ``spark.checkpoint.dir`` is shared by every executor;
-    a machine-local temporary folder is used only in local mode when the
-    session names none, and then also becomes the session's checkpoint folder.
+    Read from the session; only in local mode, when none is set, a temporary
+    folder is taken and set.  On a cluster an unset folder is an error.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         conf_dir = spark.conf.get("spark.checkpoint.dir", None)
         if conf_dir:
-            base = conf_dir
+            spark.sparkContext.setCheckpointDir(conf_dir)
+            base = spark.sparkContext.getCheckpointDir()
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="landfall-")
-        spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
+        base = spark.sparkContext.getCheckpointDir()
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder under the cluster's shared checkpoint folder."""
+    base = ensure_checkpoint_dir(spark)
     if base.startswith("file:"):
         os.makedirs(base[len("file:"):], exist_ok=True)
     return f"{base}/landfall/{label}-{uuid.uuid4().hex[:12]}"
