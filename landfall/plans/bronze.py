@@ -53,17 +53,16 @@ class CurrentStateTable:
         return key_slice(self.keys, self.buckets)
 
     def generations(self) -> dict[int, tuple[int, str]]:
-        """bucket -> (generation, folder) of its current generation."""
+        """bucket -> (generation, folder) of its current generation (one glob listing)."""
         out: dict[int, tuple[int, str]] = {}
-        for b in storage.list_dirs(self.spark, self.path):
-            name = storage.name_of(b)
-            if not name.startswith(f"{_BUCKET}="):
+        for g in storage.glob_dirs(self.spark, f"{self.path}/{_BUCKET}=*/gen=*"):
+            m = _GEN.search(storage.name_of(g))
+            bucket_name = storage.name_of(g[: -len(storage.name_of(g)) - 1])
+            if not m or not bucket_name.startswith(f"{_BUCKET}="):
                 continue
-            bucket = int(name.split("=", 1)[1])
-            for g in storage.list_dirs(self.spark, b):
-                m = _GEN.search(storage.name_of(g))
-                if m and (bucket not in out or int(m.group(1)) > out[bucket][0]):
-                    out[bucket] = (int(m.group(1)), g)
+            bucket = int(bucket_name.split("=", 1)[1])
+            if bucket not in out or int(m.group(1)) > out[bucket][0]:
+                out[bucket] = (int(m.group(1)), g)
         return out
 
     def read(self) -> DataFrame | None:
