@@ -21,11 +21,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+import warnings
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.model import (
     FAILED,
@@ -126,6 +128,7 @@ def load_table(
     staging = f"{layout.staging(run)}-{uuid.uuid4().hex[:8]}"
     aside = None
     published = None
+    committing = False
     try:
         slices = spec.slices()
         if spec.load_type == FULL:
@@ -156,8 +159,12 @@ def load_table(
         outcome = RunOutcome(record, last_mark, published)
         if pre_commit is not None:
             pre_commit(outcome)
+        committing = True
         ledger.append([record])
     except Exception as exc:
+        if committing and _committed(ledger, run):
+            # The SUCCESS row was written after all: the run stands, nothing is undone.
+            raise
         _roll_back(spark, layout, staging, published, aside, run)
         failed = ledger_record(
             spec, run, FAILED, rows, None, target, f"{type(exc).__name__}: {exc}"
@@ -168,10 +175,23 @@ def load_table(
             raise exc from log_error
         raise
     if aside is not None:
-        storage.rename(spark, aside, layout.replaced(run))
+        try:
+            storage.rename(spark, aside, layout.replaced(run))
+        except Exception as exc:
+            # The run is committed; a snapshot left aside is never read while the new one exists.
+            warnings.warn(f"replaced snapshot left at {aside}: {exc}")
     return outcome
 
 
+def _committed(ledger: Ledger, run: Run) -> bool:
+    """Whether the ledger holds a SUCCESS row for this run."""
+    try:
+        rows = ledger.rows().where((F.col("run_id") == run.run_id) & (F.col("load_status") == SUCCESS))
+        return not rows.isEmpty()
+    except Exception:
+        return False
+
+
 def _roll_back(spark, layout, staging, published, aside, run) -> None:
     """Undo what a failed run published; keep the previous snapshot readable."""
     try:

@@ -295,3 +295,24 @@ def test_repeated_specs_of_one_table_run_in_turn(spark, tmp_path):
     outcomes = load_tables(spark, [spec, spec, spec], FrameSource({"t": frame}), str(tmp_path / "l"), ledger,
                            max_parallel=3)
     assert [o.rows_loaded for o in outcomes] == [2, 0, 0]
+
+
+def test_success_row_written_despite_an_error_keeps_the_run(spark, tmp_path, monkeypatch):
+    spec = TableSpec("c", "dbo", "flaky", "id", "modified", "incr")
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    real_append = Ledger.append
+
+    def append_then_fail(self, records):
+        real_append(self, records)
+        if records and records[0]["load_status"] == SUCCESS:
+            raise OSError("made-up timeout after the row was stored")
+
+    monkeypatch.setattr(Ledger, "append", append_then_fail)
+    frame = spark.createDataFrame([(1, "a", ts(1))], SCHEMA)
+    run = Run.named("flaky", ts(2))
+    with pytest.raises(OSError):
+        load_table(spark, spec, FrameSource({"flaky": frame}), str(tmp_path / "l"), ledger, run)
+    monkeypatch.setattr(Ledger, "append", real_append)
+    assert [r.load_status for r in ledger.rows().collect()] == [SUCCESS]
+    back = read_committed(spark, TableLayout.of(str(tmp_path / "l"), spec), ledger.rows(), spec.name)
+    assert back.count() == 1
