@@ -195,3 +195,14 @@ def test_landing_file_report_counts_landed_rows(spark, sf01):
     pending = {r.source_table: r.pending_rows for r in profiling.watermark_freshness_lag(spark, sf01).collect()}
     incr = {r.source_table: r.rows for r in report if r.load_type == "incr"}
     assert all(incr[t] == pending[t] for t in incr)
+
+
+def test_job_arguments_until(spark, tmp_path):
+    from landfall.plans.cli import ArgumentError, parse_arguments
+
+    base = ["--source_catalog=c", "--source_schema=dbo", "--source_table=t", "--pk_columns=id",
+            "--load_type=incr", "--watermark_column=m", "--landing_path=/l", "--watermark_state_table=/s"]
+    assert parse_arguments(base)[3] is None
+    assert parse_arguments(base + ["--until=2025-02-01T00:00:00+01:00"])[3] == dt.datetime(2025, 1, 31, 23)
+    with pytest.raises(ArgumentError):
+        parse_arguments(base + ["--until=soon"])
