@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from landfall.functions.slicing import key_slice
-from landfall.operators.keyed import latest_per_key
+from landfall.operators.keyed import latest_per_key, merge_latest
 from landfall.plans import storage
 
 _BUCKET = "bucket"
@@ -82,11 +82,12 @@ class CurrentStateTable:
             return []
         current = self.generations()
         old = [current[b][1] for b in touched if b in current]
-        rows = incoming
-        if old:
-            rows = self.spark.read.parquet(*old).select(*columns).unionByName(incoming)
         # One aggregation over old and new rows: a single shuffle by key.
-        merged = latest_per_key(rows, self.keys, self.order)
+        if old:
+            existing = self.spark.read.parquet(*old).select(*columns)
+            merged = merge_latest(existing, incoming, self.keys, self.order)
+        else:
+            merged = latest_per_key(incoming, self.keys, self.order)
         gen = 1 + max((g for g, _ in current.values()), default=0)
         label = uuid.uuid4().hex[:12]
         staging = f"{self.path}/_staging/{label}"

@@ -189,18 +189,3 @@ def read_increments(spark: SparkSession, layout: TableLayout, merge_schema: bool
         .option("basePath", layout.increments_root)
         .parquet(layout.increments_root)
     )
-
-
-def read_increment_folders(
-    spark: SparkSession, layout: TableLayout, folders: Sequence[str], merge_schema: bool = True
-) -> DataFrame:
-    """Only the listed increment folders, with the folder columns restored.
-
-    Reading leaf folders by path lists nothing else, so folders of runs that
-    never committed are neither listed nor read.
-    """
-    return (
-        spark.read.option("mergeSchema", str(merge_schema).lower())
-        .option("basePath", layout.increments_root)
-        .parquet(*folders)
-    )
