@@ -3,8 +3,8 @@
 Every function lands from the ERP tables in ``source_dir`` into a new folder
 under the cluster's checkpoint folder (``spark.checkpoint.dir``) and returns
 what the run produced, read back from storage.  Runs that resume from the
-job's existing history first import that history (the ``ingest_ledger``
-table) into the new ledger.
+job's existing history read it (the ``ingest_ledger`` table) as the new
+ledger's earlier rows, without copying it.
 """
 
 from __future__ import annotations
@@ -62,6 +62,10 @@ class Workspace:
     def ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.path}/ledger").ensure()
 
+    def ledger_after(self, history: DataFrame) -> Ledger:
+        """A new ledger that resumes from earlier runs kept in ``history``."""
+        return Ledger(self.spark, f"{self.path}/ledger", history=history).ensure()
+
     def layout(self, spec: TableSpec) -> TableLayout:
         return TableLayout.of(self.root, spec)
 
@@ -76,8 +80,7 @@ def landed_rows(spark: SparkSession, spec: TableSpec, source: TableSource, run:
 def land_scheduled(spark: SparkSession, source_dir: str, spec: TableSpec, label: str) -> DataFrame:
     """One scheduled run of ``spec`` resuming from the job's history; its landed rows."""
     ws = Workspace.new(spark, label)
-    ledger = ws.ledger
-    ledger.import_rows(read(spark, source_dir, "ingest_ledger"))
+    ledger = ws.ledger_after(read(spark, source_dir, "ingest_ledger"))
     source = erp_source(source_dir)
     run = Run.named(f"{label}/scheduled", SCHEDULED_START)
     outcome = load_table(spark, spec, source, ws.root, ledger, run)
@@ -151,8 +154,7 @@ def land_job_six_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     attempts).
     """
     ws = Workspace.new(spark, "job-six-tables")
-    ledger = ws.ledger
-    ledger.import_rows(read(spark, source_dir, "ingest_ledger"))
+    ledger = ws.ledger_after(read(spark, source_dir, "ingest_ledger"))
     outcomes = load_tables(
         spark, JOB_SPECS, erp_source(source_dir), ws.root, ledger, max_parallel=2, retries=1
     )
@@ -256,8 +258,7 @@ MISSING_SPEC = TableSpec("erp_sql_catalog", "dbo", "RouteStop", "RouteId,StopSeq
 def ledger_record_failure(spark: SparkSession, source_dir: str) -> DataFrame:
     """A run of a table the source lacks: the FAILED row it logs."""
     ws = Workspace.new(spark, "ledger-failure")
-    ledger = ws.ledger
-    ledger.import_rows(read(spark, source_dir, "ingest_ledger"))
+    ledger = ws.ledger_after(read(spark, source_dir, "ingest_ledger"))
     run = Run.named("ledger-failure/route-stop", SCHEDULED_START)
     try:
         load_table(spark, MISSING_SPEC, erp_source(source_dir), ws.root, ledger, run)
@@ -560,8 +561,7 @@ def storage_report(spark: SparkSession, layout: TableLayout, table: str) -> Data
 def landing_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the scheduled job's six tables, then report files, bytes and rows per landed folder."""
     ws = Workspace.new(spark, "file-report")
-    ledger = ws.ledger
-    ledger.import_rows(read(spark, source_dir, "ingest_ledger"))
+    ledger = ws.ledger_after(read(spark, source_dir, "ingest_ledger"))
     load_tables(spark, JOB_SPECS, erp_source(source_dir), ws.root, ledger, max_parallel=2, retries=1)
     reports = [storage_report(spark, ws.layout(spec), spec.source_table) for spec in JOB_SPECS]
     out = reports[0]

@@ -85,11 +85,18 @@ def cursors(ledger: DataFrame) -> DataFrame:
 
 
 class Ledger:
-    """A ledger folder: open, read, append, look up cursors, compact."""
+    """A ledger folder: open, read, append, look up cursors, compact.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``history`` optionally names earlier runs kept in another table (for
+    instance the state table a previous landing job wrote): they are read
+    together with the folder's own rows, so cursors resume from them, but are
+    never copied or rewritten; new rows go to the folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.history = as_ledger(history) if history is not None else None
 
     def ensure(self) -> "Ledger":
         """Create the ledger folder if it is absent; existing rows are kept."""
@@ -99,12 +106,14 @@ class Ledger:
     def rows(self) -> DataFrame:
         """Every ledger row with the fixed schema; empty before the first append."""
         if not storage.exists(self.spark, self.path):
-            return empty_ledger(self.spark)
-        return (
-            self.spark.read.schema(LEDGER_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .parquet(self.path)
-        )
+            own = empty_ledger(self.spark)
+        else:
+            own = (
+                self.spark.read.schema(LEDGER_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .parquet(self.path)
+            )
+        return own if self.history is None else self.history.unionByName(own)
 
     def _new_entry(self, label: str) -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

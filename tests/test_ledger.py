@@ -90,3 +90,15 @@ def test_concurrent_compactions_do_not_duplicate_rows(spark, tmp_path):
         results = list(pool.map(lambda _: ledger.compact(), range(2)))
     assert sum(r is not None for r in results) == 1
     assert sorted(r.run_id for r in ledger.rows().collect()) == sorted(f"r{i}" for i in range(10))
+
+
+def test_history_is_read_not_copied(spark, tmp_path):
+    old = spark.createDataFrame(
+        [("c", "dbo", "t", "id", "m", d(5), 1, d(1), "incr", "SUCCESS", "h1", "/x", None)],
+        LEDGER_SCHEMA,
+    )
+    ledger = Ledger(spark, str(tmp_path / "ledger"), history=old).ensure()
+    assert ledger.cursor(TableName("c", "dbo", "t")) == d(5)
+    ledger.append([rec("c", "t", "incr", "SUCCESS", d(7), "n1", 2)])
+    assert ledger.cursor(TableName("c", "dbo", "t")) == d(7)
+    assert Ledger(spark, str(tmp_path / "ledger")).rows().count() == 1
