@@ -316,3 +316,20 @@ def test_success_row_written_despite_an_error_keeps_the_run(spark, tmp_path, mon
     assert [r.load_status for r in ledger.rows().collect()] == [SUCCESS]
     back = read_committed(spark, TableLayout.of(str(tmp_path / "l"), spec), ledger.rows(), spec.name)
     assert back.count() == 1
+
+
+def test_full_load_with_a_watermark_seeds_later_incremental_runs(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    root = str(tmp_path / "l")
+    data = [(1, "a", ts(1)), (2, "b", ts(3))]
+    source = FrameSource({"seed": lambda: spark.createDataFrame(data, SCHEMA)})
+    full = TableSpec("c", "dbo", "seed", "id", "modified", "full")
+    out = load_table(spark, full, source, root, ledger, Run.named("seed/1", ts(4)))
+    assert out.record["last_watermark_value"] == ts(3)
+    manifest = read_manifests(spark, [out.published]).first()
+    assert manifest.last_watermark is None and manifest.new_watermark == "2024-01-03 10:00:00"
+    # A later full load still ignores the cursor: every row lands again.
+    assert load_table(spark, full, source, root, ledger, Run.named("seed/2", ts(5))).rows_loaded == 2
+    data.append((3, "c", ts(4)))
+    incr = TableSpec("c", "dbo", "seed", "id", "modified", "incr")
+    assert load_table(spark, incr, source, root, ledger, Run.named("seed/3", ts(6))).rows_loaded == 1
