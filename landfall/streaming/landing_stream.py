@@ -32,7 +32,7 @@ def batch_run_id(checkpoint: str, batch_id: int) -> str:
     return str(uuid.uuid5(uuid.NAMESPACE_URL, f"landfall:stream:{checkpoint}:{batch_id}"))
 
 
-def land_batches(spec: TableSpec, root: str, ledger_path: str, checkpoint: str):
+def land_batches(spec: TableSpec, root: str, ledger_path: str, checkpoint: str, compact_over: int = 256):
     """The ``foreachBatch`` function landing each micro-batch as one run."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -44,6 +44,8 @@ def land_batches(spec: TableSpec, root: str, ledger_path: str, checkpoint: str):
             return
         source = FrameSource({spec.source_table: batch})
         load_table(spark, spec, source, root, ledger, Run(run_id, utc_now()), use_cursor=False)
+        # A long-running stream appends a ledger folder per batch; keep lookups cheap.
+        ledger.compact_if_over(compact_over)
 
     return land
 
