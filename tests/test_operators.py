@@ -218,3 +218,9 @@ def test_since_on_zoned_and_date_columns(spark, zone):
         assert [r.id for r in since(df, "d", mark).collect()] == [2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_key_slice_with_awkward_column_names(spark):
+    df = spark.createDataFrame([(1, "x"), (2, None)], "`a.b` int, `c d` string")
+    got = df.select(key_slice(["a.b", "c d"], 4).alias("s")).collect()
+    assert all(0 <= r.s < 4 for r in got)
