@@ -206,3 +206,12 @@ def test_job_arguments_until(spark, tmp_path):
     assert parse_arguments(base + ["--until=2025-02-01T00:00:00+01:00"])[3] == dt.datetime(2025, 1, 31, 23)
     with pytest.raises(ArgumentError):
         parse_arguments(base + ["--until=soon"])
+
+
+def test_stream_landing_holds_every_source_row_once(spark, sf01, duck01):
+    from landfall.streaming.jobs import stream_land_tank_readings
+    from tests.oracle import assert_same
+
+    landed = stream_land_tank_readings(spark, sf01).drop("_ingest_run_id", "_ingest_load_ts")
+    assert_same(landed, duck01, "SELECT *, 'incr' AS _ingest_load_type, "
+                "'erp_sql_catalog.dbo.TankReading' AS _ingest_source_table FROM tank_reading")
