@@ -27,6 +27,7 @@ from landfall.model import LEDGER_COLUMNS, LEDGER_SCHEMA, SUCCESS, TableName
 from landfall.plans import storage
 
 BYTES_PER_FILE = 128 * 1024 * 1024
+_SOURCES = "_replaced_folders.txt"
 
 # The ledger layout as Arrow types: text, zone-less microsecond timestamps, 64-bit counts.
 _ARROW_LEDGER = pa.schema(
@@ -151,6 +152,20 @@ class Ledger:
             if not storage.name_of(p).startswith(("_", "."))
         ]
 
+    def _finish_interrupted(self) -> None:
+        """Move away folders that a crashed compaction had already copied."""
+        visible = {storage.name_of(e): e for e in self.entries()}
+        for folder in [e for n, e in visible.items() if n.startswith("compacted-")]:
+            listing = f"{folder}/{_SOURCES}"
+            if not storage.exists(self.spark, listing):
+                continue
+            names = storage.read_text(self.spark, listing).split()
+            label = storage.name_of(folder).rsplit("-", 1)[-1]
+            storage.rename_many(
+                self.spark,
+                [(visible[n], f"{self.path}/_compacted/{label}/{n}") for n in names if n in visible],
+            )
+
     def compact_if_over(self, max_entries: int = 256) -> str | None:
         """Compact once more than ``max_entries`` folders have piled up.
 
@@ -172,6 +187,7 @@ class Ledger:
         if not storage.create_marker(self.spark, lock):
             return None
         try:
+            self._finish_interrupted()
             entries = self.entries()
             if len(entries) < 2:
                 return None
@@ -190,6 +206,10 @@ class Ledger:
             files = max(1, -(-size // BYTES_PER_FILE))
             staging = f"{self.path}/_staging/{label}"
             current.coalesce(files).write.parquet(staging)
+            # Names of the folders this copy replaces, so an interrupted move can be finished.
+            storage.write_text(
+                self.spark, f"{staging}/{_SOURCES}", "\n".join(storage.name_of(e) for e in entries) + "\n"
+            )
             target = f"{self.path}/compacted-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{label}"
             storage.rename(self.spark, staging, target)
             storage.rename_many(

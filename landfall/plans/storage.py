@@ -149,6 +149,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode("utf-8"))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of one small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = _jvm(spark)
+        out = jvm.java.io.ByteArrayOutputStream()
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 65536, False)
+        return bytes(out.toByteArray()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 

@@ -102,3 +102,17 @@ def test_history_is_read_not_copied(spark, tmp_path):
     ledger.append([rec("c", "t", "incr", "SUCCESS", d(7), "n1", 2)])
     assert ledger.cursor(TableName("c", "dbo", "t")) == d(7)
     assert Ledger(spark, str(tmp_path / "ledger")).rows().count() == 1
+
+
+def test_interrupted_compaction_is_finished_next_time(spark, tmp_path, monkeypatch):
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    for i in range(6):
+        ledger.append([rec("c", "t", "incr", "SUCCESS", d(1 + i), f"r{i}")])
+    # The process stops after publishing the compacted copy, before moving the old folders.
+    monkeypatch.setattr(storage, "rename_many", lambda spark, moves, threads=16: None)
+    ledger.compact()
+    monkeypatch.undo()
+    assert ledger.rows().count() == 12
+    ledger.append([rec("c", "t", "incr", "SUCCESS", d(20), "late")])
+    ledger.compact()
+    assert sorted(r.run_id for r in ledger.rows().collect()) == sorted([f"r{i}" for i in range(6)] + ["late"])
