@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -428,7 +428,7 @@ def _committed_ids(ledger: DataFrame, name: TableName) -> set[str]:
 def purge_uncommitted(
     spark: SparkSession,
     layout: TableLayout,
-    ledger: DataFrame,
+    ledger: DataFrame | Callable[[], DataFrame],
     name: TableName,
     before: _dt.date,
 ) -> list[str]:
@@ -437,15 +437,27 @@ def purge_uncommitted(
     Only folders with an ``ingestion_date`` before ``before`` are touched;
     newer ones may belong to runs still in progress.  Committed folders are
     never touched.  The folders move under ``_quarantine`` (which readers skip)
-    rather than being deleted.  Returns the moved run ids.
+    rather than being deleted.  Pass ``ledger`` as a function (such as
+    ``Ledger(...).rows``) to have it read afresh for the second look just
+    before the move.  Returns the moved run ids.
     """
-    committed_ids = _committed_ids(ledger, name)
-    moved = []
-    for date, run_id, path in _run_folders(spark, layout):
-        if run_id in committed_ids or _dt.date.fromisoformat(date) >= before:
-            continue
-        storage.rename(spark, path, layout.quarantine(f"ingestion_date={date}/run_id={run_id}"))
-        moved.append(run_id)
+    book = ledger if callable(ledger) else (lambda: ledger)
+    committed_ids = _committed_ids(book(), name)
+    candidates = [
+        (date, run_id, path)
+        for date, run_id, path in _run_folders(spark, layout)
+        if run_id not in committed_ids and _dt.date.fromisoformat(date) < before
+    ]
+    # Look again just before moving: a run may have committed since the first look.
+    if candidates:
+        committed_ids = _committed_ids(book(), name)
+    moves = [
+        (path, layout.quarantine(f"ingestion_date={date}/run_id={run_id}"))
+        for date, run_id, path in candidates
+        if run_id not in committed_ids
+    ]
+    storage.rename_many(spark, moves)
+    moved = [storage.name_of(src).split("=", 1)[1] for src, _ in moves]
     return moved
 
 
