@@ -93,3 +93,25 @@ def test_full_load_failure_keeps_the_previous_snapshot(spark, tmp_path, monkeypa
     statuses = sorted(r.load_status for r in ledger.rows().collect())
     assert statuses == [FAILED, SUCCESS]
     assert ledger.rows().where(F.col("load_status") == FAILED).first().last_watermark_value is None
+
+
+def test_purge_moves_only_old_uncommitted_folders(spark, tmp_path):
+    from landfall.plans import storage
+    from landfall.plans.increments import purge_uncommitted
+    from landfall.plans.landing import read_increments
+
+    spec = TableSpec("c", "dbo", "p", "id", "m", "incr")
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    root = str(tmp_path / "l")
+    layout = TableLayout.of(root, spec)
+    frame = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "id int, m timestamp_ntz")
+    load_module.load_table(spark, spec, FrameSource({"p": frame}), root, ledger, Run.named("p/ok", dt.datetime(2024, 2, 1)))
+    # Made-up leftovers of crashed runs: one old, one recent.
+    for day, run in (("2024-01-15", "crashed-old"), ("2024-03-15", "crashed-new")):
+        frame.withColumn("_ingest_run_id", F.lit(run)).write.parquet(
+            f"{layout.increments_root}/ingestion_date={day}/run_id={run}")
+    moved = purge_uncommitted(spark, layout, ledger.rows, spec.name, dt.date(2024, 3, 1))
+    assert moved == ["crashed-old"]
+    assert storage.exists(spark, layout.quarantine("ingestion_date=2024-01-15/run_id=crashed-old"))
+    runs = sorted(r.run_id for r in read_increments(spark, layout).select("run_id").distinct().collect())
+    assert runs == sorted([Run.named("p/ok", dt.datetime(2024, 2, 1)).run_id, "crashed-new"])
