@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import io
+import threading
 import uuid
 from collections.abc import Iterable, Mapping
 
@@ -45,6 +46,15 @@ _ARROW_LEDGER = pa.schema(
 )
 
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _process_lock(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(path, threading.Lock())
+
+
 def empty_ledger(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
@@ -124,8 +134,8 @@ class Ledger:
         """Append rows, each a mapping of ledger columns (missing ones are NULL).
 
         A run appends one row, so the row is written as one small Parquet file
-        straight from the driver (staged, then renamed into its own folder)
-        rather than through a distributed write job.
+        straight from the driver rather than through a distributed write job;
+        its folder is built under a hidden name and renamed into place whole.
         """
         records = list(records)
         if not records:
@@ -136,7 +146,11 @@ class Ledger:
         buf = io.BytesIO()
         pq.write_table(table, buf)
         entry = self._new_entry(str(records[0].get("run_id")))
-        storage.write_bytes(self.spark, f"{entry}/part-00000.parquet", buf.getvalue())
+        # Built complete under the hidden staging folder, then renamed in whole, so a
+        # reader or a compaction never sees an entry folder without its file.
+        staged = f"{self.path}/_staging/{storage.name_of(entry)}"
+        storage.write_bytes(self.spark, f"{staged}/part-00000.parquet", buf.getvalue())
+        storage.rename(self.spark, staged, entry)
 
     def import_rows(self, df: DataFrame) -> None:
         """Append the rows of an existing ledger table, such as one kept elsewhere."""
@@ -183,8 +197,14 @@ class Ledger:
         folders it replaces are then moved under the hidden ``_compacted``
         folder, which readers skip.
         """
+        # Threads of one process are excluded here; other processes by the marker
+        # file (created only if absent, which HDFS does atomically).
+        guard = _process_lock(self.path)
+        if not guard.acquire(blocking=False):
+            return None
         lock = f"{self.path}/_compaction.lock"
         if not storage.create_marker(self.spark, lock):
+            guard.release()
             return None
         try:
             self._finish_interrupted()
@@ -218,4 +238,5 @@ class Ledger:
             )
         finally:
             storage.remove_own(self.spark, lock)
+            guard.release()
         return target
