@@ -34,7 +34,8 @@ def _inject(monkeypatch, step):
         real = load_module.storage.rename
 
         def rename(spark, src, dst):
-            if "/_staging/" in src:
+            # Only the publish of the landed data, not the ledger's own appends.
+            if "/_staging/" in src and "/ledger/" not in src:
                 raise Injected("made-up failure while publishing")
             return real(spark, src, dst)
 
