@@ -4,7 +4,7 @@
 
     {root}/{schema}/{table}/load_type=full/                      current snapshot
     {root}/{schema}/{table}/load_type=incr/ingestion_date=D/run_id=R/   one increment
-    {root}/{schema}/{table}/_staging/R/        a run's output before it is published
+    {root}/{schema}/{table}/_staging/R-*/      a run's output before it is published
     {root}/{schema}/{table}/_previous/T-R/     the snapshot R set aside while publishing
     {root}/{schema}/{table}/_replaced/R/       snapshots replaced by later runs
     {root}/{schema}/{table}/_quarantine/R/     increments of runs that never committed
