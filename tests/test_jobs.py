@@ -215,3 +215,11 @@ def test_stream_landing_holds_every_source_row_once(spark, sf01, duck01):
     landed = stream_land_tank_readings(spark, sf01).drop("_ingest_run_id", "_ingest_load_ts")
     assert_same(landed, duck01, "SELECT *, 'incr' AS _ingest_load_type, "
                 "'erp_sql_catalog.dbo.TankReading' AS _ingest_source_table FROM tank_reading")
+
+
+def test_command_line_refuses_bad_arguments_with_status_2():
+    from landfall.plans.cli import main
+
+    assert main(["--source_catalog=c", "--load_type=incr"]) == 2
+    assert main(["--source_catalog=c", "--source_schema=s", "--source_table=t", "--pk_columns=id",
+                 "--load_type=sometimes", "--landing_path=/l", "--watermark_state_table=/s"]) == 2
