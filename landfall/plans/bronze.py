@@ -35,6 +35,8 @@ _GEN = re.compile(r"gen=(\d+)$")
 
 
 class CurrentStateTable:
+    """The latest version of every key, stored by key bucket and generation (see above)."""
+
     def __init__(
         self,
         spark: SparkSession,

@@ -37,6 +37,8 @@ MANIFEST = "_manifest.json"
 
 @dataclass(frozen=True)
 class TableLayout:
+    """Where one source table's snapshot, increments and hidden working folders live."""
+
     root: str
     schema: str
     table: str
