@@ -13,6 +13,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -34,31 +35,48 @@ SEEK = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 #: White space as the vocabulary's splitting pattern knows it (Python's has four signs more).
 SPACE, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 WORD = re.compile(rf"{SPACE}*{OTHER}+|{SPACE}+")
-REMEMBERED_WORDS = 600_000
+LETTERS = re.compile(r" ?[^\W\d_]+")
+#: Words that a Python worker remembers before it starts anew.
+REMEMBERED_WORDS = 1_000_000
 #: Arrow schema of what the writer reports for each file, in Spark's notation.
 FILES = "part int, path string, documents long, tokens long"
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts with the tokenizers library, each distinct word once.
 
     No token reaches from a sign into the white space after it, so a text's ids are those of its
-    words (white space with the signs after it) in a row. Special tokens' strings are plain text.
+    words (white space with the signs after it) in a row; nor from a letter into another sign, so
+    a word's letters go straight to the vocabulary's merges. Special tokens' strings are plain text.
     """
 
     def __init__(self, vocabulary: str):
         self.library = Tokenizer.from_str(vocabulary)
         self.library.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [WORD.findall(text) for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [word for word in set().union(*split) if word not in self.known]
-        for word, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.merges = self.library.model
+        # The vocabulary spells each byte as one character: itself if it is printable, else one from 256 on.
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [b for b in range(256) if b not in printable]
+        self.spelling = {b: 256 + i for i, b in enumerate(others)}
+
+    def __missing__(self, word: str) -> bytes:
+        if letters := LETTERS.match(word):
+            spelled = letters[0].encode().decode("latin-1").translate(self.spelling)
+            ids = [token.id for token in self.merges.tokenize(spelled)]
+            rest = word[letters.end() :]
+        elif word[0] == "\n" and len(word) > 1 and not word[1].isspace():
+            found = self[word] = self["\n"] + self[word[1:]]
+            return found
+        else:
+            ids, rest = self.library.encode(word, add_special_tokens=False).ids, ""
+        found = self[word] = array("I", ids).tobytes() + (self[rest] if rest else b"")
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit integers."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, WORD.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -167,8 +185,9 @@ def write_token_files(
                     own, final = f"{root}/.{uuid.uuid4().hex}", f"{root}/ids-{part:06d}.zst"
                     file = store.open_output_stream(own, compression=None)
                     writer = FrameWriter(file)
-                texts = [text or "" for text in rows["text"]]
-                for doc_id, ids in zip(rows["doc_id"], _encoder(vocabulary.value).encode(texts)):
+                encode = _encoder(vocabulary.value).encode
+                for doc_id, text in zip(rows["doc_id"], rows["text"]):
+                    ids = encode(text or "")
                     writer.add(int(doc_id), ids + end)
                     tokens += len(ids) // 4 + 1
                 documents += len(rows)
