@@ -132,7 +132,7 @@ def quality(df: DataFrame, labels: DataFrame, *, threshold: float = 0.3) -> Data
     kept = df.select(*[f"`{c}`" for c in df.columns if c not in ("held_out", "score", "predicted")]).withColumn("held_out", fold() == 0)
     if len(sizes) < 2:
         return kept.withColumn("score", F.lit(1.0)).withColumn("predicted", F.lit(1))
-    sample = df.select("doc_id", "text").join(bounded_sample(marked, "quality", SAMPLE_ROWS), "doc_id").select("text", "quality").toPandas()
+    sample = df.select("doc_id", "text").join(F.broadcast(bounded_sample(marked, "quality", SAMPLE_ROWS)), "doc_id").select("text", "quality").toPandas()
     texts, good = [text or "" for text in sample["text"]], sample["quality"].to_numpy()
     features, _, counts = line_features(texts)
     field = LineField(features.shape[1])

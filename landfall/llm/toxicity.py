@@ -205,7 +205,7 @@ def toxicity(df: DataFrame, labels: DataFrame) -> DataFrame:
     kept = df.select(*[f"`{c}`" for c in df.columns if c not in ("held_out", "score", "predicted")]).withColumn("held_out", fold() == 0)
     if len(sizes) < 2:
         return kept.withColumn("score", F.lit(0.0)).withColumn("predicted", F.lit(0))
-    sample = texts.join(bounded_sample(marked, "toxic", SAMPLE_ROWS), "doc_id").select("text", "toxic", fold().alias("fold")).toPandas()
+    sample = texts.join(F.broadcast(bounded_sample(marked, "toxic", SAMPLE_ROWS)), "doc_id").select("text", "toxic", fold().alias("fold")).toPandas()
     costs = language_model(df)
     restorer = Restorer(costs)
     model = ToxicWords([restorer(t or "") for t in sample["text"]], sample["toxic"].to_numpy(), sample["fold"].to_numpy(), sizes[1] / sum(sizes.values()))
