@@ -13,6 +13,7 @@ import hashlib
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import repeat
@@ -56,11 +57,12 @@ class PieceEncoder:
         self.priority = {piece: -self.library.get_score(i) for piece, i in self.ids.items()}
         self.byte_ids = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.end = self.library.eos_id()
+        self.decimals = list(map(str, range(size)))
         if any(re.search(BORDER, piece) for piece in self.ids):
             raise ValueError("a piece of this model crosses the border between words")
         if self.library.decode(self.library.encode("  a   ﬁ ")) != "  a   ﬁ ":
             raise ValueError("this model normalises texts")
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.known: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, in which blanks are already written as BLANK."""
@@ -124,20 +126,19 @@ class PieceEncoder:
             ids = self.merge(word.replace(" ", BLANK))
             if ids != expected:
                 raise ValueError(f"the agenda and the library encode {word!r} differently")
-            self.known[word] = np.array(ids, "<u4").tobytes(), " ".join(map(str, ids))
+            self.known[word] = array("I", ids).tobytes()
 
     @staticmethod
     def words(text: str) -> list[str]:
         return WORD.findall(" " + text.replace(BLANK, " ")) if text else []
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str]]:
-        """For each text its ids, end id included, and the same ids as decimals joined by a space."""
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """For each text its ids, end id included."""
         split = [self.words(text) for text in texts]
         self.learn(set().union(*split))
-        known, end = self.known, np.array([self.end], "<u4").tobytes()
+        end = array("I", [self.end]).tobytes()
         for words in split:
-            ids, shown = zip(*map(known.__getitem__, words)) if words else ((), ())
-            yield np.frombuffer(b"".join(ids) + end, "<u4"), " ".join([*shown, str(self.end)])
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, "u4")
 
     def decode(self, ids: np.ndarray) -> str:
         return self.library.decode(ids.tolist())
@@ -157,8 +158,7 @@ def encode_column(
 ) -> DataFrame:
     """Add columns made of each row's token ids; every row stays, whatever else it holds.
 
-    outputs: for each new column its Arrow type, its Spark type and a function of (encoder, ids,
-    ids as text). A null text counts as empty: it has the end id alone. A column of the same name
+    outputs: for each new column its Arrow type, its Spark type and a function of (encoder, ids). A null text counts as empty: it has the end id alone. A column of the same name
     is replaced. Rows keep their order and partition; nothing is shuffled.
     """
     with open(model_file or model_path(), "rb") as file:
@@ -170,9 +170,9 @@ def encode_column(
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
                 made: dict[str, list] = {name: [] for name in outputs}
-                for ids, shown in own.encode([x or "" for x in batch[text].to_pylist()]):
+                for ids in own.encode([x or "" for x in batch[text].to_pylist()]):
                     for name, (_, _, value) in outputs.items():
-                        made[name].append(value(own, ids, shown))
+                        made[name].append(value(own, ids))
                 kept = [i for i, name in enumerate(batch.schema.names) if name not in outputs]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(i) for i in kept]
@@ -191,7 +191,7 @@ def encode_column(
 def encode(df: DataFrame, *, text: str = "text", model_file: str | None = None) -> DataFrame:
     """Add token_ids (array<int>), each text's ids with the end id."""
     return encode_column(
-        df, {"token_ids": (pa.list_(pa.int32()), "array<int>", lambda _, ids, __: ids.astype("i4"))},
+        df, {"token_ids": (pa.list_(pa.int32()), "array<int>", lambda _, ids: ids.astype("i4"))},
         text=text, model_file=model_file,
     )
 
@@ -205,9 +205,9 @@ def round_trip_digests(df: DataFrame, *, model_file: str | None = None) -> DataF
     return encode_column(
         df.select("doc_id", "text"),
         {
-            "n_tokens": (pa.int64(), "bigint", lambda _, ids, __: len(ids)),
-            "ids_sha256": (pa.string(), "string", lambda _, __, shown: _sha256(shown)),
-            "decoded_sha256": (pa.string(), "string", lambda own, ids, _: _sha256(own.decode(ids))),
+            "n_tokens": (pa.int64(), "bigint", lambda _, ids: len(ids)),
+            "ids_sha256": (pa.string(), "string", lambda own, ids: _sha256(" ".join(map(own.decimals.__getitem__, ids.tolist())))),
+            "decoded_sha256": (pa.string(), "string", lambda own, ids: _sha256(own.decode(ids))),
         },
         model_file=model_file,
     ).drop("text")

@@ -110,7 +110,7 @@ class Restorer:
     """Restores whole texts; remembers stretches that come again."""
 
     def __init__(self, costs: np.ndarray):
-        self.read = lru_cache(200_000)(lambda stretch: restore(stretch, costs))
+        self.read = lru_cache(50_000)(lambda stretch: restore(stretch, costs))
 
     @staticmethod
     def suspects(text: str) -> np.ndarray:
@@ -174,7 +174,7 @@ class ToxicWords:
 
     def features(self, words: set[str]) -> tuple[float, float, float]:
         """The two strongest words' scores, and how much the strong words say together."""
-        if len(self.known) > 500_000:
+        if len(self.known) > 200_000:
             self.known.clear()
         known, found = self.known, []
         for word in words:
@@ -218,5 +218,6 @@ def toxicity(df: DataFrame, labels: DataFrame) -> DataFrame:
         restored = Restorer(costs)
         for batch in batches:
             yield pd.Series([model.score(restored(text or "")) for text in batch], dtype="f8")
+        model.known.clear()  # the worker lives on
 
     return kept.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
