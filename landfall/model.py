@@ -152,7 +152,7 @@ class TableSpec:
         return self
 
     def slices(self) -> int:
-        """Number of read slices; NULL means 1, anything but a whole number fails."""
+        """Number of read slices; NULL and numbers below 1 mean 1, anything but a whole number fails."""
         n = self.num_partitions
         if n is None:
             return 1
@@ -165,9 +165,7 @@ class TableSpec:
             if not text.lstrip("-").isdigit():
                 raise ValueError(f"num_partitions must be a whole number, got {n!r}")
             value = int(text)
-        if value < 1:
-            raise ValueError(f"num_partitions must be at least 1, got {value}")
-        return value
+        return max(1, value)
 
 
 def utc_now() -> _dt.datetime:

@@ -33,8 +33,8 @@ def since(
     """Rows whose ``column`` is strictly above ``watermark`` and at most ``until``.
 
     With no watermark (a first run) no lower bound applies, so rows whose
-    value is NULL pass too; with one, NULL never passes.  ``until`` lets a run
-    stay behind rows that are still being written.
+    value is NULL pass too, also below an ``until``; with one, NULL never
+    passes.  ``until`` lets a run stay behind rows that are still being written.
     """
     if column is None:
         if watermark is not None or until is not None:
@@ -44,7 +44,8 @@ def since(
     if watermark is not None:
         df = df.where(c > _literal_for(df, column, watermark))
     if until is not None:
-        df = df.where(c <= _literal_for(df, column, until))
+        within = c <= _literal_for(df, column, until)
+        df = df.where(within if watermark is not None else within | c.isNull())
     return df
 
 
@@ -86,6 +87,21 @@ def with_audit(df: DataFrame, spec: TableSpec, run: Run) -> DataFrame:
     )
 
 
+def mark_metric(df: DataFrame, column: str):
+    """The aggregate that ``mark_value`` turns into the column's largest mark.
+
+    A zoned column is read as microseconds since 1970, so that no session or
+    driver time zone can shift it.
+    """
+    largest = F.max(_quoted(column))
+    return F.unix_micros(largest) if isinstance(df.schema[column].dataType, T.TimestampType) else largest
+
+
+def mark_value(found):
+    """A mark as UTC without zone."""
+    return _dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=found) if isinstance(found, int) else found
+
+
 def batch_stats(df: DataFrame, column: str | None, previous: _dt.datetime | None):
     """Row count and new high-water mark of a batch, as one global aggregate.
 
@@ -96,6 +112,6 @@ def batch_stats(df: DataFrame, column: str | None, previous: _dt.datetime | None
     if column is None:
         row = df.agg(F.count(F.lit(1)).alias("rows")).first()
         return row["rows"], previous
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.max(_quoted(column)).alias("mark")).first()
-    mark = row["mark"] if row["mark"] is not None else previous
+    row = df.agg(F.count(F.lit(1)).alias("rows"), mark_metric(df, column).alias("mark")).first()
+    mark = mark_value(row["mark"]) if row["mark"] is not None else previous
     return row["rows"], mark

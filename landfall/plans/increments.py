@@ -471,8 +471,9 @@ def compact_committed(
     """Rewrite committed increment folders into few large files, rows unchanged.
 
     Committed folders are read together and range-partitioned on
-    (ingestion_date, run_id), so each task covers neighbouring folders and a
-    large run is split over several tasks instead of one.  The rewritten
+    (ingestion_date, run_id) and a number that spreads the rows of a run, so each
+    task covers neighbouring folders and a large run is split over several tasks
+    instead of one.  The rewritten
     folders are written under a hidden staging folder; once the write is
     complete each folder is swapped in by two renames, the old files moving
     under ``_replaced``.  Folders of uncommitted runs, including runs still
@@ -489,10 +490,12 @@ def compact_committed(
     )
     size = sum(storage.content_bytes(spark, p) for _, _, p in folders)
     files = max(1, -(-size // bytes_per_file))
-    label = f"compaction-{uuid.uuid4().hex[:12]}"
+    label, spread = f"compaction-{uuid.uuid4().hex[:12]}", "__spread"
     staging = f"{layout.table_root}/_staging/{label}"
     (
-        rows.repartitionByRange(files, "ingestion_date", "run_id")
+        rows.withColumn(spread, F.monotonically_increasing_id() % 4096)
+        .repartitionByRange(files, "ingestion_date", "run_id", spread)
+        .drop(spread)
         .write.partitionBy("ingestion_date", "run_id")
         .parquet(staging)
     )

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.model import FULL, MANIFEST_SCHEMA, Run, TableSpec, mark_text
+from landfall.operators.landing import mark_metric, mark_value
 from landfall.plans import storage
 
 MANIFEST = "_manifest.json"
@@ -105,7 +106,7 @@ def observed_write(
     obs = Observation(f"landed_{uuid.uuid4().hex}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if watermark is not None:
-        metrics.append(F.max(F.col(f"`{watermark}`")).alias("mark"))
+        metrics.append(mark_metric(df, watermark).alias("mark"))
     (
         df.observe(obs, *metrics)
         .write.mode("errorifexists")
@@ -113,7 +114,7 @@ def observed_write(
         .parquet(path)
     )
     got = obs.get
-    return WriteStats(int(got.get("rows") or 0), got.get("mark"))
+    return WriteStats(int(got.get("rows") or 0), mark_value(got.get("mark")))
 
 
 def manifest_record(

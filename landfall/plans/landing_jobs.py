@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.model import FULL, Run, TableSpec
-from landfall.operators.landing import with_audit
+from landfall.operators.landing import mark_metric, mark_value, with_audit
 from landfall.plans import storage
 from landfall.plans.cli import run_job
 from landfall.plans.landing import TableLayout, read_manifests, read_snapshot
@@ -382,9 +382,10 @@ def backfill(
     after the cursor, so a stopped backfill continues where it left off.
     Returns (run_index, window_end, rows_loaded, mark) per run.
     """
-    top = source.read(spark, spec.name, spec.key_columns, 1).agg(F.max(spec.watermark)).first()[0]
+    rows = source.read(spark, spec.name, spec.key_columns, spec.slices())
+    top = mark_value(rows.agg(mark_metric(rows, spec.watermark)).first()[0])
     if top is None:
-        return []
+        top = start  # rows without a watermark land in the first window
     cursor = ledger.cursor(spec.name)
     k = 1
     if cursor is not None:

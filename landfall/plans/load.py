@@ -107,6 +107,7 @@ def load_table(
     until: _dt.datetime | None = None,
     pre_commit: Callable[[RunOutcome], None] | None = None,
     use_cursor: bool = True,
+    cursor: Callable[[], _dt.datetime | None] | None = None,
 ) -> RunOutcome:
     """Land one table once and log the run; raises (after logging) if the run fails.
 
@@ -115,7 +116,9 @@ def load_table(
     the data is published and before the SUCCESS row; raising from it fails
     the run (a data-quality gate, for instance).  ``use_cursor=False`` lands
     every row the source gives (a stream's micro-batch is already new rows);
-    the mark is still the largest landed value.
+    the mark is still the largest landed value.  ``cursor`` gives the mark to
+    resume from in place of the ledger's.  A bounded first run that finds only
+    rows without a mark takes ``until`` as its mark, so they land once.
     """
     spec.validate()
     run = run or Run()
@@ -135,12 +138,14 @@ def load_table(
             recover_snapshot(spark, layout)
         df = source.read(spark, spec.name, spec.key_columns, slices)
         if spec.load_type == INCR and use_cursor:
-            last_mark = ledger.cursor(spec.name)
+            last_mark = cursor() if cursor else ledger.cursor(spec.name)
         df = since(df, spec.watermark, last_mark, until)
         df = with_audit(df, spec, run)
         stats = observed_write(df, staging, spec.watermark)
         rows = stats.rows
         new_mark = stats.max_mark if stats.max_mark is not None else last_mark
+        if new_mark is None and rows and spec.watermark:
+            new_mark = until
         if rows == 0:
             storage.remove_own(spark, staging)
         else:
@@ -251,7 +256,8 @@ def load_tables(
     """Land every spec into one root and one ledger, isolating failures.
 
     Up to ``max_parallel`` tables run at once on the one session (two specs of
-    one table run one after the other); a failed
+    one table run one after the other, each from the cursor that the table had
+    before the first, so neither changes what the other lands); a failed
     table is retried up to ``retries`` times, each attempt with a new run id.
     Refused specs run nothing and log nothing.  Afterwards the ledger is
     compacted if more than ``compact_over`` append folders have piled up.
@@ -263,13 +269,13 @@ def load_tables(
     for i, reason in refused.items():
         outcomes[i] = SpecOutcome(specs[i], accepted=False, error=reason)
 
-    def attempt(i: int) -> SpecOutcome:
+    def attempt(i: int, cursor: Callable[[], _dt.datetime | None] | None) -> SpecOutcome:
         spec = specs[i]
         result = SpecOutcome(spec, accepted=True)
         for _ in range(retries + 1):
             run = clock() if clock else Run()
             try:
-                done = load_table(spark, spec, source, root, ledger, run)
+                done = load_table(spark, spec, source, root, ledger, run, cursor=cursor)
             except InvalidSpec:
                 raise
             except Exception as exc:
@@ -285,14 +291,17 @@ def load_tables(
         return result
 
     # Runs of one table never overlap: specs naming the same table run one
-    # after another, in list order, each starting from the previous cursor.
+    # after another, in list order.
     groups: dict[str, list[int]] = {}
     for i in range(len(specs)):
         if i not in refused:
             groups.setdefault(specs[i].name.dotted, []).append(i)
 
     def attempt_group(indices: list[int]) -> list[tuple[int, SpecOutcome]]:
-        return [(i, attempt(i)) for i in indices]
+        if len(indices) == 1:
+            return [(indices[0], attempt(indices[0], None))]
+        start = ledger.cursor(specs[indices[0]].name)
+        return [(i, attempt(i, lambda: start)) for i in indices]
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
         for done in pool.map(attempt_group, groups.values()):

@@ -6,7 +6,8 @@ per key wins, so the result does not depend on arrival order or batch
 sizes); rows of runs the ledger marks FAILED are dropped; rows of runs the
 ledger does not know yet (data lands before its SUCCESS row) wait in a
 pending folder and are offered again with every later batch.  Merges are
-idempotent, so a micro-batch replayed after a restart changes nothing.
+idempotent and each batch's pending rows outlive the next one, so a micro-batch
+replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -28,13 +29,10 @@ from landfall.plans.sizing import join_small
 _GEN = re.compile(r"gen=(\d+)$")
 
 
-def _latest_pending(spark, pending: str, before: int) -> str | None:
-    best = None
-    for p in storage.list_dirs(spark, pending):
-        m = _GEN.search(storage.name_of(p))
-        if m and int(m.group(1)) < before and (best is None or int(m.group(1)) > best[0]):
-            best = (int(m.group(1)), p)
-    return best[1] if best else None
+def _earlier_pending(spark, pending: str, before: int) -> list[str]:
+    """Generations of waiting rows from batches before the given one, the latest last."""
+    found = [(int(m.group(1)), p) for p in storage.list_dirs(spark, pending) if (m := _GEN.search(storage.name_of(p)))]
+    return [p for number, p in sorted(found) if number < before]
 
 
 def fold_batches(
@@ -49,7 +47,8 @@ def fold_batches(
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*columns)
-        previous = _latest_pending(spark, pending, batch_id)
+        earlier = _earlier_pending(spark, pending, batch_id)
+        previous = earlier[-1] if earlier else None
         if previous is not None:
             rows = rows.unionByName(spark.read.parquet(previous).select(*columns))
         book = ledger()
@@ -67,8 +66,9 @@ def fold_batches(
         if storage.exists(spark, target):
             storage.rename(spark, target, f"{pending}/_replaced/gen={batch_id:012d}-{uuid.uuid4().hex[:8]}")
         storage.rename(spark, staging, target)
-        if previous is not None:
-            storage.rename(spark, previous, f"{pending}/_replaced/{storage.name_of(previous)}")
+        # The previous generation stays until the next batch: this one may be replayed.
+        for old in earlier[:-1]:
+            storage.rename(spark, old, f"{pending}/_replaced/{storage.name_of(old)}-{uuid.uuid4().hex[:8]}")
 
     return fold
 

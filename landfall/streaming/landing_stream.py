@@ -7,10 +7,12 @@ a SUCCESS ledger row.  No watermark filter applies: a micro-batch holds only
 rows the stream has not delivered before, late rows included.
 
 Restarts are exactly-once.  The stream's checkpoint replays an unfinished
-micro-batch with the same rows, and the batch's run id is derived from the
-checkpoint location and the batch id, so a replay either finds its SUCCESS
-row and does nothing, or lands again under the same run id (an uncommitted
-folder left by the interrupted attempt is moved to quarantine first).
+micro-batch with the same rows, and the batch's run ids are derived from the
+checkpoint location, the batch id and the number of attempts that failed, so a
+replay either finds a SUCCESS row and does nothing, or lands again.  An attempt
+after a FAILED row has a new run id, since readers give up the rows of a failed
+run; one that left no ledger row is taken up under its own (its uncommitted
+folder is moved to quarantine first).
 """
 
 from __future__ import annotations
@@ -27,9 +29,10 @@ from landfall.plans.load import load_table
 from landfall.sources.tables import FrameSource
 
 
-def batch_run_id(checkpoint: str, batch_id: int) -> str:
-    """The run id of one micro-batch: the same on every replay of that batch."""
-    return str(uuid.uuid5(uuid.NAMESPACE_URL, f"landfall:stream:{checkpoint}:{batch_id}"))
+def batch_run_id(checkpoint: str, batch_id: int, failures: int = 0) -> str:
+    """The run id of one micro-batch after so many failed attempts: the same on every replay."""
+    again = f":{failures}" if failures else ""
+    return str(uuid.uuid5(uuid.NAMESPACE_URL, f"landfall:stream:{checkpoint}:{batch_id}{again}"))
 
 
 def land_batches(spec: TableSpec, root: str, ledger_path: str, checkpoint: str, compact_over: int = 256):
@@ -38,10 +41,17 @@ def land_batches(spec: TableSpec, root: str, ledger_path: str, checkpoint: str,
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ledger = Ledger(spark, ledger_path).ensure()
-        run_id = batch_run_id(checkpoint, batch_id)
-        done = ledger.rows().where((F.col("run_id") == run_id) & (F.col("load_status") == SUCCESS))
-        if not done.isEmpty() or batch.isEmpty():
+        if batch.isEmpty():
             return
+        failures = 0
+        while True:
+            run_id = batch_run_id(checkpoint, batch_id, failures)
+            logged = {r[0] for r in ledger.rows().where(F.col("run_id") == run_id).select("load_status").distinct().collect()}
+            if SUCCESS in logged:
+                return
+            if not logged:
+                break
+            failures += 1
         source = FrameSource({spec.source_table: batch})
         load_table(spark, spec, source, root, ledger, Run(run_id, utc_now()), use_cursor=False)
         # A long-running stream appends a ledger folder per batch; keep lookups cheap.

@@ -5,6 +5,7 @@ All rows below are made up for the tests.
 
 import datetime as dt
 import decimal
+import time
 
 import pytest
 from pyspark.sql import Row
@@ -13,9 +14,10 @@ from pyspark.sql import types as T
 
 from landfall.model import FAILED, SUCCESS, InvalidSpec, Run, TableName, TableSpec
 from landfall.plans import storage
-from landfall.plans.increments import read_committed
+from landfall.plans.increments import compact_committed, read_committed
 from landfall.plans.landing import TableLayout, read_manifests, read_snapshot
 from landfall.plans.ledger import Ledger
+from landfall.plans.landing_jobs import backfill
 from landfall.plans.load import load_table, load_tables
 from landfall.sources.tables import FrameSource
 
@@ -294,7 +296,39 @@ def test_repeated_specs_of_one_table_run_in_turn(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path / "ledger"))
     outcomes = load_tables(spark, [spec, spec, spec], FrameSource({"t": frame}), str(tmp_path / "l"), ledger,
                            max_parallel=3)
-    assert [o.rows_loaded for o in outcomes] == [2, 0, 0]
+    assert [o.rows_loaded for o in outcomes] == [2, 2, 2]
+
+
+@pytest.fixture(params=["Europe/Berlin", "America/New_York"])
+def driver_zone(spark, request, monkeypatch):
+    """Session and driver in one time zone other than UTC."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    monkeypatch.setenv("TZ", request.param)
+    time.tzset()
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", before)
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_zoned_marks_do_not_depend_on_the_driver(spark, tmp_path, driver_zone):
+    instants = lambda n: spark.range(n).selectExpr("cast(id as int) id", "'x' name", "timestamp_seconds(1735689600 + id * 3600) modified")
+    spec = TableSpec("c", "dbo", "t", "id", "modified", "incr")
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    loaded = [load_table(spark, spec, FrameSource({"t": instants(n)}), str(tmp_path / "l"), ledger) for n in (10, 10, 12)]
+    assert [o.rows_loaded for o in loaded] == [10, 0, 2]
+    assert loaded[0].record["last_watermark_value"] == dt.datetime(2025, 1, 1, 9)
+
+
+def test_windowed_backfill_lands_undated_rows_once(spark, tmp_path):
+    frame = spark.createDataFrame([(1, "a", None), (2, "b", ts(9)), (3, "c", None), (4, "d", ts(20))], SCHEMA)
+    spec = TableSpec("c", "dbo", "t", "id", "modified", "incr")
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    runs = backfill(spark, spec, FrameSource({"t": frame}), str(tmp_path / "l"), ledger, ts(1), dt.timedelta(days=5))
+    assert [r[2] for r in runs] == [2, 1, 0, 1]
+    landed = read_committed(spark, TableLayout.of(str(tmp_path / "l"), spec), ledger.rows(), spec.name)
+    assert sorted(r.id for r in landed.collect()) == [1, 2, 3, 4]
 
 
 def test_success_row_written_despite_an_error_keeps_the_run(spark, tmp_path, monkeypatch):
@@ -333,3 +367,17 @@ def test_full_load_with_a_watermark_seeds_later_incremental_runs(spark, tmp_path
     data.append((3, "c", ts(4)))
     incr = TableSpec("c", "dbo", "seed", "id", "modified", "incr")
     assert load_table(spark, incr, source, root, ledger, Run.named("seed/3", ts(6))).rows_loaded == 1
+
+
+def test_compaction_splits_a_large_run_and_merges_small_files(spark, tmp_path):
+    spec = TableSpec("c", "dbo", "t", "id", "modified", "incr")
+    ledger, root = Ledger(spark, str(tmp_path / "ledger")), str(tmp_path / "l")
+    rows = spark.range(60_000).selectExpr("cast(id as int) id", "uuid() name", "timestamp_ntz'2024-01-01 00:00:00' modified")
+    load_table(spark, spec, FrameSource({"t": rows.repartition(12)}), root, ledger)
+    layout = TableLayout.of(root, spec)
+    files = lambda: len(read_committed(spark, layout, ledger.rows(), spec.name).inputFiles())
+    total = read_committed(spark, layout, ledger.rows(), spec.name).count()
+    assert files() == 12
+    compact_committed(spark, layout, ledger.rows(), spec.name, bytes_per_file=1_000_000)
+    assert 2 <= files() <= 5
+    assert read_committed(spark, layout, ledger.rows(), spec.name).count() == total == 60_000

@@ -10,7 +10,7 @@ from landfall.plans.bronze import CurrentStateTable
 from landfall.plans.increments import read_committed
 from landfall.plans.landing import TableLayout
 from landfall.plans.ledger import Ledger, as_ledger
-from landfall.streaming.current_state import fold_stream
+from landfall.streaming.current_state import fold_batches, fold_stream
 from landfall.streaming.landing_stream import land_stream
 from landfall.streaming.jobs import table_stream
 from tests.conftest import data_root
@@ -87,6 +87,36 @@ def test_folding_waits_for_the_ledger(spark, tmp_path):
     assert sorted((r.k, r.v) for r in table.read().collect()) == [(1, "a2"), (2, "b"), (4, "d")]
 
 
+def test_streams_read_files_and_folders_alike(spark, tmp_path):
+    rows = spark.range(90).selectExpr("id", "'x' name")
+    rows.repartition(6).write.parquet(str(tmp_path / "tables" / "folder.parquet"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "one"))
+    (part,) = [n for n in os.listdir(tmp_path / "one") if n.endswith(".parquet")]
+    os.rename(tmp_path / "one" / part, tmp_path / "tables" / "file.parquet")
+    for name, size, batches in (("folder.parquet", 1 << 30, 1), ("folder.parquet", 1, 6), ("file.parquet", 1 << 30, 1)):
+        seen = []
+        stream = table_stream(spark, str(tmp_path / "tables"), name, size)
+        stream.writeStream.foreachBatch(lambda df, _: seen.append(df.count())).option(
+            "checkpointLocation", str(tmp_path / f"ckpt-{name}-{size}")
+        ).trigger(availableNow=True).start().awaitTermination()
+        assert (sum(seen), len(seen)) == (90, batches)
+
+
+def test_replayed_batch_keeps_waiting_rows(spark, tmp_path):
+    # Made-up increment rows; the ledger learns of their run only after a batch was replayed.
+    rows = spark.createDataFrame([(1, "a", dt.datetime(2025, 1, 1), "r1")], "k int, v string, _ingest_load_ts timestamp_ntz, _ingest_run_id string")
+    committed = []
+    schema = "source_catalog string, source_schema string, source_table string, load_status string, run_id string"
+    table = CurrentStateTable(spark, str(tmp_path / "cur"), ["k"], ["_ingest_load_ts"], buckets=2)
+    book = lambda: spark.createDataFrame([("erp", "dbo", "A", "SUCCESS", r) for r in committed], schema)
+    fold = fold_batches(table, rows.columns, book, TableName("erp", "dbo", "A"), str(tmp_path / "pending"))
+    fold(rows, 0)
+    fold(rows.limit(0), 1)
+    committed.append("r1")
+    fold(rows.limit(0), 1)
+    assert [r.v for r in table.read().collect()] == ["a"]
+
+
 def test_merge_order_does_not_matter(spark, tmp_path):
     rows = [(k % 5, f"v{k}", dt.datetime(2025, 1, 1 + k % 9)) for k in range(40)]
     df = spark.createDataFrame(rows, "k int, v string, ts timestamp_ntz")
