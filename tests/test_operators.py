@@ -80,7 +80,7 @@ def test_since_is_strict_and_pushed_down(spark, tmp_path):
     df = spark.read.parquet(path)
     assert [r.id for r in since(df, "m", mark).collect()] == [2]
     assert sorted(r.id for r in since(df, "m", None).collect()) == [1, 2, 3, 4]
-    assert sorted(r.id for r in since(df, "m", None, until=mark).collect()) == [1, 4]
+    assert sorted(r.id for r in since(df, "m", None, until=mark).collect()) == [1, 3, 4]  # a first run takes undated rows too
     plan = since(df, "m", mark)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(m), GreaterThan(m," in plan
 
