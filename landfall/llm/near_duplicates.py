@@ -71,23 +71,22 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 def signatures(df: DataFrame, words: int) -> DataFrame:
     """(doc_id, text_hash, n_shingles, class, n_bytes, bands) per row; class names the shingle set."""
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n_shingles long, class binary, n_bytes long, bands array<long>")
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 128):
-                part = batch.iloc[start : start + 128]
-                sets = shingle_sets(part["text"].tolist(), words)
+                part = batch.iloc[start : start + 128].tolist()
+                sets = shingle_sets(part, words)
                 yield pd.DataFrame({
-                    "doc_id": part["doc_id"],
-                    "text_hash": part["text_hash"],
                     "n_shingles": [len(x) for x in sets],
                     "class": [xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets],
-                    "n_bytes": [len(text or "") for text in part["text"]],
+                    "n_bytes": [len(text or "") for text in part],
                     "bands": [band_keys(x) if len(x) else None for x in sets],
                 })
 
-    return df.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
-        sign, "doc_id long, text_hash long, n_shingles long, class binary, n_bytes long, bands array<long>"
-    )
+    # Ids stay out of pandas, which would round large ones where others are null.
+    signed = df.select("doc_id", F.xxhash64("text").alias("text_hash"), sign("text").alias("signed"))
+    return signed.select("doc_id", "text_hash", "signed.*")
 
 
 def spanning_links(linked: np.ndarray) -> np.ndarray:
