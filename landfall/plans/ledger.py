@@ -116,16 +116,17 @@ class Ledger:
 
     def rows(self) -> DataFrame:
         """Every ledger row with the fixed schema; empty before the first append."""
-        if not storage.exists(self.spark, self.path):
-            own = empty_ledger(self.spark)
-        else:
-            own = (
-                self.spark.read.schema(LEDGER_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .parquet(self.path)
-            )
+        entries = self.entries()
+        own = self._read(entries) if entries else empty_ledger(self.spark)
         return own if self.history is None else self.history.unionByName(own)
 
+    def _read(self, entries: list[str]) -> DataFrame:
+        return (
+            self.spark.read.schema(LEDGER_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .parquet(*entries)
+        )
+
     def _new_entry(self, label: str) -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.path}/entry-{stamp}-{label}-{uuid.uuid4().hex[:8]}"
@@ -160,25 +161,30 @@ class Ledger:
         return cursor_of(self.rows(), name)
 
     def entries(self) -> list[str]:
-        """The visible append and compacted folders."""
-        return [
-            p for p in storage.list_dirs(self.spark, self.path)
+        """The folders that hold the ledger's rows: appended ones and the compacted one."""
+        return self._entries_and_replaced()[0]
+
+    def _entries_and_replaced(self) -> tuple[list[str], list[str]]:
+        """The folders in use, and those whose rows a compacted folder has taken over.
+
+        One listing decides both, so a reader sees each row once, whether a compaction
+        publishes its folder before or after.
+        """
+        visible = {
+            storage.name_of(p): p
+            for p in storage.list_dirs(self.spark, self.path)
             if not storage.name_of(p).startswith(("_", "."))
-        ]
-
-    def _finish_interrupted(self) -> None:
-        """Move away folders that a crashed compaction had already copied."""
-        visible = {storage.name_of(e): e for e in self.entries()}
-        for folder in [e for n, e in visible.items() if n.startswith("compacted-")]:
-            listing = f"{folder}/{_SOURCES}"
-            if not storage.exists(self.spark, listing):
-                continue
-            names = storage.read_text(self.spark, listing).split()
-            label = storage.name_of(folder).rsplit("-", 1)[-1]
-            storage.rename_many(
-                self.spark,
-                [(visible[n], f"{self.path}/_compacted/{label}/{n}") for n in names if n in visible],
-            )
+        }
+        replaced: set[str] = set()
+        # The latest first: what an earlier, replaced one lists is gone already.
+        for name in sorted((n for n in visible if n.startswith("compacted-")), reverse=True):
+            listing = f"{visible[name]}/{_SOURCES}"
+            if name not in replaced and storage.exists(self.spark, listing):
+                replaced.update(storage.read_text(self.spark, listing).split())
+        return (
+            [p for n, p in visible.items() if n not in replaced],
+            [p for n, p in visible.items() if n in replaced],
+        )
 
     def compact_if_over(self, max_entries: int = 256) -> str | None:
         """Compact once more than ``max_entries`` folders have piled up.
@@ -193,9 +199,10 @@ class Ledger:
 
         Exactly the folders present when compaction starts are rewritten, so
         rows appended meanwhile stay in their own folders.  The new folder is
-        written under a hidden staging name and renamed in once complete; the
-        folders it replaces are then moved under the hidden ``_compacted``
-        folder, which readers skip.
+        written under a hidden staging name and renamed in once complete; it
+        lists the folders it replaces, which new reads then leave out.  Reads
+        planned before still find those folders: only the next compaction
+        moves them under the hidden ``_compacted`` folder.
         """
         # Threads of one process are excluded here; other processes by the marker
         # file (created only if absent, which HDFS does atomically).
@@ -207,16 +214,15 @@ class Ledger:
             guard.release()
             return None
         try:
-            self._finish_interrupted()
-            entries = self.entries()
+            entries, replaced = self._entries_and_replaced()
             if len(entries) < 2:
                 return None
             label = uuid.uuid4().hex[:12]
-            current = (
-                self.spark.read.schema(LEDGER_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .parquet(*entries)
+            storage.rename_many(
+                self.spark,
+                [(e, f"{self.path}/_compacted/{label}/{storage.name_of(e)}") for e in replaced],
             )
+            current = self._read(entries)
             # Size the output from bytes on disk rather than a counting pass: a
             # one-row append is a few kilobytes, earlier compactions are measured.
             size = sum(
@@ -226,16 +232,12 @@ class Ledger:
             files = max(1, -(-size // BYTES_PER_FILE))
             staging = f"{self.path}/_staging/{label}"
             current.coalesce(files).write.parquet(staging)
-            # Names of the folders this copy replaces, so an interrupted move can be finished.
+            # Names of the folders this copy replaces: readers leave them out.
             storage.write_text(
                 self.spark, f"{staging}/{_SOURCES}", "\n".join(storage.name_of(e) for e in entries) + "\n"
             )
             target = f"{self.path}/compacted-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{label}"
             storage.rename(self.spark, staging, target)
-            storage.rename_many(
-                self.spark,
-                [(e, f"{self.path}/_compacted/{label}/{storage.name_of(e)}") for e in entries],
-            )
         finally:
             storage.remove_own(self.spark, lock)
             guard.release()

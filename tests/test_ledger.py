@@ -4,6 +4,7 @@ import datetime as dt
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from landfall.model import LEDGER_SCHEMA, TableName
@@ -78,8 +79,24 @@ def test_compaction_keeps_rows_and_cursors(spark, tmp_path):
     assert got == before
     assert after.where(F.col("run_id") == "late").count() == 1
     assert ledger.cursor(TableName("c", "dbo", "t")) == d(12)
+    assert len(ledger.entries()) <= 2
+    ledger.append([rec("c", "t", "incr", "SUCCESS", d(13), "r13")])
+    ledger.compact()  # moves the folders that the first one replaced
     visible = [p for p in storage.list_dirs(spark, ledger.path) if not storage.name_of(p).startswith("_")]
-    assert len(visible) <= 2
+    assert len(visible) <= 4 and len(ledger.entries()) == 1 and ledger.rows().count() == 15
+
+
+def test_reads_planned_before_a_compaction_succeed(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    for i in range(4):
+        ledger.append([rec("c", "t", "incr", "SUCCESS", d(1 + i), f"r{i}")])
+    planned = ledger.rows()
+    ledger.compact()
+    assert planned.count() == ledger.rows().count() == 4
+    planned = ledger.rows()
+    ledger.append([rec("c", "t", "incr", "SUCCESS", d(9), "r9")])
+    ledger.compact()
+    assert planned.count() == 4 and ledger.rows().count() == 5
 
 
 def test_concurrent_compactions_do_not_duplicate_rows(spark, tmp_path):
@@ -108,11 +125,20 @@ def test_interrupted_compaction_is_finished_next_time(spark, tmp_path, monkeypat
     ledger = Ledger(spark, str(tmp_path / "ledger"))
     for i in range(6):
         ledger.append([rec("c", "t", "incr", "SUCCESS", d(1 + i), f"r{i}")])
-    # The process stops after publishing the compacted copy, before moving the old folders.
-    monkeypatch.setattr(storage, "rename_many", lambda spark, moves, threads=16: None)
     ledger.compact()
-    monkeypatch.undo()
-    assert ledger.rows().count() == 12
     ledger.append([rec("c", "t", "incr", "SUCCESS", d(20), "late")])
+
+    # The process stops after moving only some of the replaced folders.
+    def move_two(spark, moves, threads=16):
+        for move in moves[:2]:
+            storage.rename(spark, *move)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(storage, "rename_many", move_two)
+    with pytest.raises(OSError):
+        ledger.compact()
+    monkeypatch.undo()
+    expected = sorted([f"r{i}" for i in range(6)] + ["late"])
+    assert sorted(r.run_id for r in ledger.rows().collect()) == expected
     ledger.compact()
-    assert sorted(r.run_id for r in ledger.rows().collect()) == sorted([f"r{i}" for i in range(6)] + ["late"])
+    assert sorted(r.run_id for r in ledger.rows().collect()) == expected
