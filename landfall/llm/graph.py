@@ -16,14 +16,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     paths are; a clique or star is gone after one or two rounds. Links and labels stay in Spark,
     and each round ends in a checkpoint. An id with a very large number of links is reduced before
     the shuffle, and adaptive execution splits it in the joins. Links from an id to itself only
-    make the id appear in the result; rows with a null end are left out.
+    make the id appear in the result; rows with a null end are left out. Links are read only once, so
+    they may come from a step whose result differs from one evaluation to the next.
     """
     ensure_checkpoint_dir(links.sparkSession)
     node = lambda name: F.struct(F.xxhash64(name).alias("h"), F.col(name).alias("id"))
     ends = links.where("src is not null and dst is not null").select(
         node("src").alias("src"), node("dst").alias("dst")
     )
-    ends = ends.union(ends.select("dst", "src")).distinct().checkpoint()
+    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    # Both directions come from one row: a union would evaluate the links twice.
+    ends = ends.select(F.inline(F.array(F.struct("src", "dst"), back))).distinct().checkpoint()
     labels = ends.select(F.col("src").alias("id"), F.col("src").alias("label")).distinct()
     rest = ends.where("src != dst")
     while not rest.isEmpty():

@@ -121,6 +121,15 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100.0 * common >= percent * union.astype("f8")
 
 
+def class_links(rows: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
+    """Links (src, dst) that connect the similar ones of rows (class, text), whatever the rows' order."""
+    rows = rows.drop_duplicates("class").sort_values("class")
+    lowest = spanning_links(linked_sets(shingle_sets(rows["text"].tolist(), words), percent))
+    at = np.flatnonzero(lowest != np.arange(len(lowest)))
+    names = rows["class"].to_numpy()
+    return pd.DataFrame({"src": names[at], "dst": names[lowest[at]]})
+
+
 def near_duplicates(df: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles have a similarity of percent or more.
 
@@ -177,11 +186,7 @@ def _confirmed_links(df: DataFrame, classes: DataFrame, families: DataFrame, wor
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("class")
-        lowest = spanning_links(linked_sets(shingle_sets(rows["text"].tolist(), words), percent))
-        at = np.flatnonzero(lowest != np.arange(len(lowest)))
-        names = rows["class"].to_numpy()
-        return pd.DataFrame({"src": names[at], "dst": names[lowest[at]]})
+        return class_links(rows, words, percent)
 
     return placed.groupBy("component", "a", "b").applyInPandas(compare, "src binary, dst binary")
 
