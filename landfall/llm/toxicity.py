@@ -31,15 +31,18 @@ CODES = {letter: i + 1 for i, letter in enumerate(LETTERS)}
 SIZE = len(LETTERS) + 2
 WORD = re.compile(r"[^\W\d_]+")
 _SIGNS = "".join(map(re.escape, LEET))
-#: Stretches worth a lattice: a sign right before a letter inside a word, a letter three times or
-#: more in a row, and single letters set apart by single blanks or marks.
+#: Stretches worth a lattice: a word with a sign right before or after a letter, a letter three times
+#: or more in a row, and single letters set apart by single blanks or marks.
 DISGUISED = re.compile(
-    rf"(?<![^\W_])(?:[^\W\d_]|[{_SIGNS}])*[{_SIGNS}][^\W\d_](?:[^\W\d_]|[{_SIGNS}])*"
+    rf"(?<![^\W_])(?:[^\W\d_]|[{_SIGNS}])*(?:[{_SIGNS}][^\W\d_]|[^\W\d_][{_SIGNS}])(?:[^\W\d_]|[{_SIGNS}])*"
     r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"
     rf"|(?<![^\W_])(?:(?:[^\W\d_]|[{_SIGNS}])[ .\-_*]){{3,}}[^\W\d_](?![^\W_])"
 )
 #: Costs (in nats) of a sign read as a letter or as a border, of a repeat and of a gap left out.
 SIGN_COST, BORDER_COST, REPEAT_COST, GAP_COST = 0.5, 6.0, 0.1, 0.1
+#: After a word's last letter, marks are mostly punctuation. A character that stands just twice mostly
+#: means two letters.
+MARKS, MARK_COST, DOUBLE_COST = "!|+(", 0.1, 9.0
 #: Labelled documents that the word scores are learned from: so many of each label, at most.
 SAMPLE_ROWS = 2_500
 #: Weight, in documents, of the general rate of toxic documents in a word's score.
@@ -79,27 +82,37 @@ def restore(stretch: str, costs: np.ndarray) -> str:
 
     A sign is read as a letter it stands for or as a border; a letter equal to the one before it, or
     a gap, may be left out. Paths that end in the same two characters compete; the cheapest stays.
+    Each path ends in a border, so signs at the end are letters only if they complete a word.
     """
     paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    before = ""
-    for sign in stretch.lower() + " ":
+    stretch = stretch.lower()
+    last_letter = max((i for i, sign in enumerate(stretch) if sign.isalpha()), default=-1)
+    for i, sign in enumerate(stretch):
         following: dict[tuple[int, int], tuple[float, str]] = {}
+        border = MARK_COST if i > last_letter and sign in MARKS else BORDER_COST
+        again = i > 0 and sign == stretch[i - 1]
         if sign in LEET:
-            choices = [(letter, SIGN_COST) for letter in LEET[sign]] + [(" ", BORDER_COST)]
+            choices = [(letter, SIGN_COST) for letter in LEET[sign]] + [(" ", border)] * (not again)
         elif sign.isalpha():
             choices = [(sign, 0.0)]
         else:
             choices = [(" ", BORDER_COST)]
-        skip = REPEAT_COST if sign == before else GAP_COST if sign in " .-_*" else None
+        skip = GAP_COST if sign in " .-_*" else None
+        if again:
+            twice = sign not in (stretch[max(0, i - 2) : i - 1], stretch[i + 1 : i + 2])
+            skip = DOUBLE_COST if twice else REPEAT_COST
         for (a, b), (cost, text) in paths.items():
             moves = [((b, c), cost + extra + float(costs[a, b, c]), text + letter) for letter, extra in choices for c in [CODES.get(letter, 0 if letter == " " else SIZE - 1)]]
             if skip is not None:
                 moves.append(((a, b), cost + skip, text))
+            if i > last_letter and text.endswith(" "):  # more signs after the word's end
+                moves.append(((a, b), cost + border, text))
             for state, new, shown in moves:
                 if state not in following or new < following[state][0]:
                     following[state] = new, shown
-        paths, before = following, sign
-    return min((cost, text) for cost, text in paths.values())[1].strip()
+        paths = following
+    ended = ((cost + (float(costs[a, b, 0]) if b else 0.0), text) for (a, b), (cost, text) in paths.items())
+    return min(ended)[1].strip()
 
 
 #: Kinds of characters for the quick search: 1 letter, 2 sign with a reading, 3 gap.
@@ -114,13 +127,13 @@ class Restorer:
 
     @staticmethod
     def suspects(text: str) -> np.ndarray:
-        """Places of signs before letters, of letters three in a row and of four letters set apart."""
+        """Places of signs beside letters, of letters three in a row and of four letters set apart."""
         points = np.frombuffer(text.encode("utf-32-le"), "<u4")
         kind = KINDS[np.minimum(points, len(KINDS) - 1)]
         letter, same = kind == 1, points[1:] == points[:-1]
         single = (kind[1:-1] != 0) & (kind[1:-1] != 3) & (kind[2:] == 3) & (kind[:-2] != 1)
         return np.concatenate([
-            np.flatnonzero((kind[:-1] == 2) & letter[1:]),
+            np.flatnonzero((kind[:-1] == 2) & letter[1:] | letter[:-1] & (kind[1:] == 2)),
             np.flatnonzero(same[1:] & same[:-1] & letter[2:]),
             np.flatnonzero(single[:-4] & single[2:-2] & single[4:]) + 1 if len(single) > 4 else np.empty(0, int),
         ])
