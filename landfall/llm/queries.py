@@ -28,7 +28,7 @@ def training_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secrets_by_document(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Secrets in each document, with loose credentials that a single source holds."""
+    """Secrets in each document, with loose credentials that are no examples, and how many look copied or live."""
     return secret_digests(table(spark, sf_dir, "documents"))
 
 

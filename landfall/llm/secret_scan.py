@@ -2,7 +2,7 @@
 
 Patterns find candidates and their places. Each candidate's hash is counted over the whole corpus
 by distinct repositories and owners: a value that many owners hold was copied from an example; one
-that a single owner holds looks live. Everything runs as DataFrame expressions.
+that fewer hold looks live. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from landfall.plans.storage import ensure_checkpoint_dir
 
 #: By kind, in the order in which spans at one place are listed: pattern, group of the secret value
 #: (0: all of it) and the value's least length. An assignment takes whatever value stands first, so
-#: its length is tested afterwards. Loose words are only secrets if a single owner has them.
+#: its length is tested afterwards. Loose words are only secrets if they are no examples.
 KINDS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
@@ -53,7 +53,7 @@ def scan(df: DataFrame, *, repository: str = "doc_id", owner: str = "source", ex
     df has doc_id, text and the columns that name a row's repository and owner (null is an owner
     too). Returns doc_id, text_hash and spans: an array, sorted by start, of start, kind_no, kind,
     end, value, repositories and owners (how many distinct ones hold that value), and example (at
-    least example_owners do). Loose words are listed only if one owner has them and no other span
+    least example_owners do). Loose words are listed unless they are examples or another span
     covers them; all other matches always are. A null text is empty.
     """
     ensure_checkpoint_dir(df.sparkSession)
@@ -80,7 +80,7 @@ def scan(df: DataFrame, *, repository: str = "doc_id", owner: str = "source", ex
     judged = spans.join(known, "hash").select(
         "row", F.struct("span.*", "repositories", "owners", (F.col("owners") >= example_owners).alias("example")).alias("span")
     )
-    kept = judged.where("span.kind != 'loose' or span.owners = 1").groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans"))
+    kept = judged.where("span.kind != 'loose' or not span.example").groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans"))
     none = F.array().cast(kept.schema["spans"].dataType)
     with_spans = holding.select("row", "doc_id", "text_hash").join(kept, "row", "left").select(
         "doc_id", "text_hash", F.coalesce("spans", none).alias("spans")
@@ -117,11 +117,16 @@ def mask(df: DataFrame, **parameters) -> DataFrame:
 
 
 def secret_digests(df: DataFrame, **parameters) -> DataFrame:
-    """Per document: base matches by kind, a digest of their places, and the places of all spans."""
+    """Per document: base matches by kind, a digest of their places, and the places of all spans.
+
+    n_example counts the spans whose value is an example, n_owner_specific those that one owner holds.
+    """
     places = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
     return scan(df, **parameters).select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(places(F.filter("spans", lambda x: x["kind"].isin(*BASE))), 256).alias("base_sha256"),
         places("spans").alias("spans"),
+        F.size(F.filter("spans", lambda x: x["example"])).cast("long").alias("n_example"),
+        F.size(F.filter("spans", lambda x: x["owners"] == 1)).cast("long").alias("n_owner_specific"),
     )
