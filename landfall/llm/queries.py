@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.llm.embedding_duplicates import embedding_duplicates
+from landfall.llm.filter_audit import filter_audit
 from landfall.llm.language import language
+from landfall.llm.line_runs import line_digests
+from landfall.llm.merkle import tamper_report
 from landfall.llm.mixing import mix
 from landfall.llm.near_duplicates import near_duplicates
 from landfall.llm.nearest import nearest
@@ -72,3 +75,18 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Writes all documents' token ids to files in a new shared folder and reports them from there."""
     return token_file_digests(table(spark, sf_dir, "documents"), work_dir(spark, "token-ids"))
+
+
+def lines_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of each document once lines that three documents share stand in one of them only."""
+    return line_digests(table(spark, sf_dir, "documents"))
+
+
+def manifest_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, and which rows of a changed copy it finds out."""
+    return tamper_report(table(spark, sf_dir, "documents"))
+
+
+def filters_by_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove, for every language and every order of the filters."""
+    return filter_audit(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
