@@ -17,11 +17,16 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.functions.expressions import mark_as_text, ntz
+from landfall.functions.widening import union_widened
 from landfall.model import FAILED, LOAD_TS_COL, RUN_ID_COL, INCR, TableName
 from landfall.operators.keyed import (
     distinct_versions,
@@ -483,11 +488,7 @@ def compact_committed(
     folders = [(d, r, p) for d, r, p in _run_folders(spark, layout) if r in committed_ids]
     if not folders:
         return []
-    rows = (
-        spark.read.option("mergeSchema", "true")
-        .option("basePath", layout.increments_root)
-        .parquet(*[p for _, _, p in folders])
-    )
+    rows = read_folders(spark, layout, [p for _, _, p in folders])
     size = sum(storage.content_bytes(spark, p) for _, _, p in folders)
     files = max(1, -(-size // bytes_per_file))
     label, spread = f"compaction-{uuid.uuid4().hex[:12]}", "__spread"
@@ -530,7 +531,8 @@ def bronze_merge_increment(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     table.merge(rows.where(F.col(LOAD_TS_COL) < ntz(MERGE_CUTOFF)))
     table.merge(rows.where(F.col(LOAD_TS_COL) >= ntz(MERGE_CUTOFF)))
-    return table.read().select(*ADDRESS_COLUMNS, RUN_ID_COL, LOAD_TS_COL)
+    merged = table.read()
+    return rows.limit(0) if merged is None else merged.select(*rows.columns)
 
 
 def committed_folders(spark: SparkSession, layout: TableLayout, ledger: DataFrame, name: TableName) -> list[str]:
@@ -539,25 +541,49 @@ def committed_folders(spark: SparkSession, layout: TableLayout, ledger: DataFram
     return [p for _, r, p in _run_folders(spark, layout) if r in ok]
 
 
+def read_folders(spark: SparkSession, layout: TableLayout, folders: Sequence[str]) -> DataFrame:
+    """The rows of some increment folders of one table, as one table.
+
+    Columns added by later runs read as NULL for older ones.  Where the source
+    changed a column's type between runs, the column gets a type that holds
+    every run's values (see ``functions.widening``); the files stay as they are.
+    """
+
+    def read_as_one(some: Sequence[str], newest: str) -> DataFrame:
+        reader = spark.read.option("mergeSchema", "true")
+        if not {c.lower() for c in spark.read.parquet(newest).columns} & {"ingestion_date", "run_id"}:
+            # Folder keys become columns only when no landed column has their name,
+            # so a source column called run_id keeps its own values.
+            reader = reader.option("basePath", layout.increments_root)
+        return reader.parquet(*some)
+
+    try:
+        return read_as_one(folders, folders[-1])
+    except (PySparkException, Py4JJavaError) as exc:
+        if "CANNOT_MERGE" not in str(exc):
+            raise
+    # One scan for all runs of the same schema; sources rarely have more than a few.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        schemas = pool.map(lambda folder: spark.read.parquet(folder).schema.json(), folders)
+        groups: dict[str, list[str]] = {}
+        for folder, schema in zip(folders, schemas):
+            groups.setdefault(schema, []).append(folder)
+    return union_widened([read_as_one(same, folders[-1]) for same in groups.values()])
+
+
 def read_committed(
-    spark: SparkSession, layout: TableLayout, ledger: DataFrame, name: TableName
+    spark: SparkSession, layout: TableLayout, ledger: DataFrame, name: TableName, schema: StructType | None = None
 ) -> DataFrame | None:
-    """A landed table's committed increments, read folder by folder; None if there are none.
+    """A landed table's committed increments, read folder by folder.
 
     Only folders of committed runs are read (by path), so orphans of failed
-    or crashed runs never reach a reader, and the folder schemas are merged
-    so columns added by later runs read as NULL for older ones.
+    or crashed runs never reach a reader.  If there are none, the result is an
+    empty frame of ``schema`` (see ``landed_schema``), or None without one.
     """
     folders = committed_folders(spark, layout, ledger, name)
     if not folders:
-        return None
-    reader = spark.read.option("mergeSchema", "true")
-    newest = {c.lower() for c in spark.read.parquet(folders[-1]).columns}
-    if not newest & {"ingestion_date", "run_id"}:
-        # Folder keys become columns only when no landed column has their name,
-        # so a source column called run_id keeps its own values.
-        reader = reader.option("basePath", layout.increments_root)
-    return reader.parquet(*folders)
+        return None if schema is None else spark.createDataFrame([], schema)
+    return read_folders(spark, layout, folders)
 
 
 def manifest_ledger_check(
@@ -576,7 +602,7 @@ def manifest_ledger_check(
         F.col("last_watermark").alias("m_old"),
         F.col("new_watermark").alias("m_new"),
     )
-    landed = read_committed(spark, layout, ledger, name)
+    landed = read_committed(spark, layout, ledger, name, StructType().add("run_id", "string"))
     counts = landed.groupBy("run_id").agg(F.count(F.lit(1)).alias("folder_rows"))
     # One table's successful runs: a single window partition bounded by the run count.
     before = Window.orderBy("load_timestamp", "run_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -28,9 +28,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.model import FULL, MANIFEST_SCHEMA, Run, TableSpec, mark_text
-from landfall.operators.landing import mark_metric, mark_value
+from landfall.operators.landing import mark_metric, mark_value, with_audit
 from landfall.plans import storage
 
 MANIFEST = "_manifest.json"
@@ -160,6 +161,14 @@ def read_manifests(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).json([f"{f.rstrip('/')}/{MANIFEST}" for f in folders])
 
 
+def find_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """The manifests of every table's current snapshot and increments under a landing root."""
+    table = f"{root.rstrip('/')}/*/*"
+    kinds = ("load_type=full", "load_type=incr/ingestion_date=*/run_id=*")
+    found = [path for kind in kinds for path in storage.glob_dirs(spark, f"{table}/{kind}/{MANIFEST}")]
+    return read_manifests(spark, [path.removesuffix(f"/{MANIFEST}") for path in found])
+
+
 def recover_snapshot(spark: SparkSession, layout: TableLayout) -> bool:
     """Put back a snapshot that a crashed run set aside and never replaced."""
     if storage.exists(spark, layout.snapshot_path):
@@ -171,22 +180,45 @@ def recover_snapshot(spark: SparkSession, layout: TableLayout) -> bool:
     return True
 
 
-def read_snapshot(spark: SparkSession, layout: TableLayout) -> DataFrame:
-    """The current snapshot; while a publish is under way, the copy set aside."""
+def landed_schema(source: DataFrame, folder_keys: bool = True) -> StructType:
+    """The columns under which ``source``'s rows are read back once landed.
+
+    Increments add the keys of their folders; a snapshot has none (``folder_keys=False``).
+    """
+    spec, run = TableSpec("", "", "", ""), Run()
+    schema = with_audit(source, spec, run).schema
+    if folder_keys:
+        schema = StructType([*schema.fields]).add("ingestion_date", "date").add("run_id", "string")
+    return schema
+
+
+def read_snapshot(spark: SparkSession, layout: TableLayout, schema: StructType | None = None) -> DataFrame:
+    """The current snapshot; while a publish is under way, the copy set aside.
+
+    A table of which only empty loads have run has no snapshot: then the result
+    is an empty frame of ``schema``, or an error without one.
+    """
     if storage.exists(spark, layout.snapshot_path):
         return spark.read.parquet(layout.snapshot_path)
     asides = sorted(storage.list_dirs(spark, layout.previous_root), key=storage.name_of)
     if asides:
         return spark.read.parquet(asides[-1])
+    if schema is not None:
+        return spark.createDataFrame([], schema)
     raise FileNotFoundError(f"no snapshot under {layout.table_root}")
 
 
-def read_increments(spark: SparkSession, layout: TableLayout, merge_schema: bool = True) -> DataFrame:
+def read_increments(
+    spark: SparkSession, layout: TableLayout, merge_schema: bool = True, schema: StructType | None = None
+) -> DataFrame:
     """Every published increment folder, with ``ingestion_date`` and ``run_id`` from the folders.
 
     ``mergeSchema`` makes columns added by later runs appear, NULL for older
-    runs.  Use ``read_committed`` to keep only runs the ledger committed.
+    runs.  Use ``read_committed`` to keep only runs the ledger committed.  With
+    no folder there, the result is an empty frame of ``schema``, if given.
     """
+    if schema is not None and not storage.glob_dirs(spark, f"{layout.increments_root}/ingestion_date=*/run_id=*"):
+        return spark.createDataFrame([], schema)
     return (
         spark.read.option("mergeSchema", str(merge_schema).lower())
         .option("basePath", layout.increments_root)

@@ -20,7 +20,7 @@ from landfall.model import FULL, Run, TableSpec
 from landfall.operators.landing import mark_metric, mark_value, with_audit
 from landfall.plans import storage
 from landfall.plans.cli import run_job
-from landfall.plans.landing import TableLayout, read_manifests, read_snapshot
+from landfall.plans.landing import TableLayout, landed_schema, read_manifests, read_snapshot
 from landfall.plans.ledger import Ledger
 from landfall.plans.load import load_table, load_tables, records_frame
 from landfall.plans.propane import (
@@ -116,8 +116,10 @@ def land_full(spark: SparkSession, source_dir: str, spec: TableSpec, label: str)
     """A full load into a new root; the snapshot read back."""
     ws = Workspace.new(spark, label)
     run = Run.named(f"{label}/full", SCHEDULED_START)
-    load_table(spark, spec, erp_source(source_dir), ws.root, ws.ledger, run)
-    return read_snapshot(spark, ws.layout(spec))
+    source = erp_source(source_dir)
+    load_table(spark, spec, source, ws.root, ws.ledger, run)
+    columns = landed_schema(source.read(spark, spec.name, [], 1), folder_keys=False)
+    return read_snapshot(spark, ws.layout(spec), columns)
 
 
 def land_product_catalog_full(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -280,14 +282,17 @@ def batch_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     spec = TableSpec(CUSTOMER_ADDRESS.source_catalog, CUSTOMER_ADDRESS.source_schema,
                      CUSTOMER_ADDRESS.source_table, CUSTOMER_ADDRESS.pk_columns, None, FULL, 1)
     run = Run.named("batch-count/full", SCHEDULED_START)
-    load_table(spark, spec, erp_source(source_dir), ws.root, ws.ledger, run)
+    source = erp_source(source_dir)
+    done = load_table(spark, spec, source, ws.root, ws.ledger, run)
     layout = ws.layout(spec)
+    columns = landed_schema(source.read(spark, spec.name, [], 1), folder_keys=False)
     logged = ws.ledger.rows().where(F.col("run_id") == run.run_id).select("rows_loaded")
-    manifest = read_manifests(spark, [layout.snapshot_path]).where(F.col("run_id") == run.run_id)
-    landed = read_snapshot(spark, layout).where(F.col("_ingest_run_id") == run.run_id)
+    # An empty load leaves neither manifest nor snapshot.
+    manifest = read_manifests(spark, [done.published] if done.published else []).where(F.col("run_id") == run.run_id)
+    landed = read_snapshot(spark, layout, columns).where(F.col("_ingest_run_id") == run.run_id)
     return (
         logged.agg(F.max("rows_loaded").alias("rows_loaded"))
-        .crossJoin(manifest.agg(F.max("rows_loaded").alias("manifest_rows")))
+        .crossJoin(manifest.agg(F.coalesce(F.max("rows_loaded"), F.lit(0)).alias("manifest_rows")))
         .crossJoin(landed.agg(F.count(F.lit(1)).alias("rows_read_back")))
         .select(*[F.col(f.name).cast("long") for f in BATCH_COUNT_SCHEMA.fields])
     )

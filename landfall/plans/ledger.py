@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import io
+import re
 import threading
 import uuid
 from collections.abc import Iterable, Mapping
@@ -55,6 +56,14 @@ def _process_lock(path: str) -> threading.Lock:
         return _LOCKS.setdefault(path, threading.Lock())
 
 
+def _parquet_file(records: list[Mapping]) -> bytes:
+    """A small Parquet file of ledger rows; missing columns are NULL."""
+    rows = [{c: r.get(c) for c in LEDGER_COLUMNS} for r in records]
+    buf = io.BytesIO()
+    pq.write_table(pa.Table.from_pylist(rows, schema=_ARROW_LEDGER), buf)
+    return buf.getvalue()
+
+
 def empty_ledger(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
@@ -87,6 +96,23 @@ def cursor_of(ledger: DataFrame, name: TableName) -> _dt.datetime | None:
     return row["c"] if row else None
 
 
+def ledger_from_manifests(manifests: DataFrame) -> DataFrame:
+    """The ledger rows that the runs behind ``manifests`` logged, one per run id.
+
+    A manifest says all that a SUCCESS row does.  Its texts hold times to the
+    microsecond and are read without any time zone.
+    """
+    rows = manifests.dropDuplicates(["run_id"]).withColumns(
+        {
+            "last_watermark_value": F.col("new_watermark").cast("timestamp_ntz"),
+            "load_timestamp": F.col("load_timestamp").cast("timestamp_ntz"),
+            "load_status": F.lit(SUCCESS),
+            "error_message": F.lit(None).cast("string"),
+        }
+    )
+    return as_ledger(rows)
+
+
 def cursors(ledger: DataFrame) -> DataFrame:
     """Cursor of every (catalog, schema, table) in the ledger; NULL when it has none."""
     mark = F.when(F.col("load_status") == SUCCESS, F.col("last_watermark_value"))
@@ -141,21 +167,30 @@ class Ledger:
         records = list(records)
         if not records:
             return
-        table = pa.Table.from_pylist(
-            [{c: r.get(c) for c in LEDGER_COLUMNS} for r in records], schema=_ARROW_LEDGER
-        )
-        buf = io.BytesIO()
-        pq.write_table(table, buf)
         entry = self._new_entry(str(records[0].get("run_id")))
         # Built complete under the hidden staging folder, then renamed in whole, so a
         # reader or a compaction never sees an entry folder without its file.
         staged = f"{self.path}/_staging/{storage.name_of(entry)}"
-        storage.write_bytes(self.spark, f"{staged}/part-00000.parquet", buf.getvalue())
+        storage.write_bytes(self.spark, f"{staged}/part-00000.parquet", _parquet_file(records))
+        storage.rename(self.spark, staged, entry)
+
+    def add_rows(self, df: DataFrame) -> None:
+        """Append the rows of another table of run history; they appear all at once."""
+        entry = self._new_entry("import")
+        staged = f"{self.path}/_staging/{storage.name_of(entry)}"
+        as_ledger(df).write.parquet(staged)
         storage.rename(self.spark, staged, entry)
 
-    def import_rows(self, df: DataFrame) -> None:
-        """Append the rows of an existing ledger table, such as one kept elsewhere."""
-        as_ledger(df).write.parquet(self._new_entry("import"))
+    def restore(self, manifests: DataFrame) -> None:
+        """Add the rows of runs that have a manifest but no row here, all at once.
+
+        Runs that are known already stay as they are, so restoring again, or
+        after a crash, doubles nothing.
+        """
+        known = self.rows().select("run_id").distinct()
+        lost = ledger_from_manifests(manifests).join(known, "run_id", "left_anti")
+        if not lost.isEmpty():
+            self.add_rows(lost)
 
     def cursor(self, name: TableName) -> _dt.datetime | None:
         return cursor_of(self.rows(), name)
@@ -242,3 +277,52 @@ class Ledger:
             storage.remove_own(self.spark, lock)
             guard.release()
         return target
+
+
+class CatalogLedger(Ledger):
+    """A ledger kept as a table of the session's catalog, so that SQL reads it by name.
+
+    The table is created if absent.  An append puts one complete file into the
+    table's folder under a new name, which concurrent runs can do without
+    touching each other's rows (inserts through Spark share one temporary
+    folder, and the first to finish removes it).  The catalog's own tools compact such a table.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        super().__init__(spark, "")
+        self.name = name
+
+    def ensure(self) -> "CatalogLedger":
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LEDGER_SCHEMA.fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet")
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'").first()
+        self.path = about["data_type"].rstrip("/")
+        return self
+
+    def rows(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return as_ledger(self.spark.table(self.name))
+
+    def append(self, records: Iterable[Mapping]) -> None:
+        records = list(records)
+        if records:
+            storage.write_bytes(self.spark, f"{self.path}/part-{uuid.uuid4()}.parquet", _parquet_file(records))
+
+    def add_rows(self, df: DataFrame) -> None:
+        # One row per run: a single file holds them, so they appear together.
+        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        as_ledger(df).coalesce(1).write.parquet(staged)
+        for file in storage.list_files(self.spark, staged):
+            if file.endswith(".parquet"):
+                storage.rename(self.spark, file, f"{self.path}/part-{uuid.uuid4()}.parquet")
+
+    def compact_if_over(self, max_entries: int = 256) -> None:
+        """Nothing to do: readers by name see every file, so none may be replaced beside another."""
+
+    def compact(self) -> None:
+        raise NotImplementedError("compact the table with its catalog's own tools")
+
+
+def open_ledger(spark: SparkSession, name: str) -> Ledger:
+    """The ledger of that name: a catalog table if it reads as schema.table, with or without a catalog, else a folder."""
+    return (CatalogLedger if re.fullmatch(r"\w+(\.\w+){1,2}", name) else Ledger)(spark, name).ensure()

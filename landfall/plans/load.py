@@ -20,12 +20,15 @@ One run, in order:
 from __future__ import annotations
 
 import datetime as _dt
+import threading
+import time
 import uuid
 import warnings
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +68,23 @@ class RunOutcome:
         return self.record["rows_loaded"]
 
 
+class TimeLimitExceeded(RuntimeError):
+    """A run that was given up because it took too long."""
+
+
+class Settlement:
+    """Who writes a run's ledger row: the run, or whoever has given it up; the first to take it."""
+
+    def __init__(self):
+        self._lock = threading.Lock()
+        self.taken = False
+
+    def take(self) -> bool:
+        with self._lock:
+            first, self.taken = not self.taken, True
+            return first
+
+
 def ledger_record(
     spec: TableSpec,
     run: Run,
@@ -108,6 +128,7 @@ def load_table(
     pre_commit: Callable[[RunOutcome], None] | None = None,
     use_cursor: bool = True,
     cursor: Callable[[], _dt.datetime | None] | None = None,
+    settlement: Settlement | None = None,
 ) -> RunOutcome:
     """Land one table once and log the run; raises (after logging) if the run fails.
 
@@ -118,9 +139,11 @@ def load_table(
     every row the source gives (a stream's micro-batch is already new rows);
     the mark is still the largest landed value.  ``cursor`` gives the mark to
     resume from in place of the ledger's.  A bounded first run that finds only
-    rows without a mark takes ``until`` as its mark, so they land once.
+    rows without a mark takes ``until`` as its mark, so they land once.  If
+    somebody else takes the ``settlement`` first, the run lands and logs nothing.
     """
     spec.validate()
+    settlement = settlement or Settlement()
     run = run or Run()
     layout = TableLayout.of(root, spec)
     target = layout.target(spec, run)
@@ -152,6 +175,8 @@ def load_table(
             write_manifest(
                 spark, staging, manifest_record(spec, run, rows, last_mark, new_mark, target)
             )
+            if settlement.taken:
+                raise TimeLimitExceeded("given up before its rows were published")
             if spec.load_type == FULL and storage.exists(spark, layout.snapshot_path):
                 aside = layout.aside(run)
                 storage.rename(spark, layout.snapshot_path, aside)
@@ -164,6 +189,8 @@ def load_table(
         outcome = RunOutcome(record, last_mark, published)
         if pre_commit is not None:
             pre_commit(outcome)
+        if not settlement.take():
+            raise TimeLimitExceeded("given up before it was logged")
         committing = True
         ledger.append([record])
     except Exception as exc:
@@ -171,6 +198,8 @@ def load_table(
             # The SUCCESS row was written after all: the run stands, nothing is undone.
             raise
         _roll_back(spark, layout, staging, published, aside, run)
+        if not committing and not settlement.take():
+            raise
         failed = ledger_record(
             spec, run, FAILED, rows, None, target, f"{type(exc).__name__}: {exc}"
         )
@@ -210,6 +239,46 @@ def _roll_back(spark, layout, staging, published, aside, run) -> None:
         pass
 
 
+def load_within(
+    spark: SparkSession, spec: TableSpec, source: TableSource, root: str, ledger: Ledger, run: Run,
+    seconds: float, **options,
+) -> RunOutcome:
+    """``load_table``, given up after ``seconds``.
+
+    The run's Spark jobs are cancelled and a FAILED row is logged in its place.
+    A source that hangs where Spark can't interrupt it keeps its thread, but
+    whatever it delivers later is thrown away.
+    """
+    settlement, label, results, errors = Settlement(), f"landfall-{uuid.uuid4().hex}", [], []
+    context = spark.sparkContext
+
+    def work():
+        context.addJobTag(label)
+        context.setInterruptOnCancel(True)
+        try:
+            results.append(load_table(spark, spec, source, root, ledger, run, settlement=settlement, **options))
+        except Exception as exc:
+            errors.append(exc)
+
+    thread = InheritableThread(target=work, daemon=True)
+    thread.start()
+    thread.join(seconds)
+    if thread.is_alive() and settlement.take():
+        for _ in range(10):
+            context.cancelJobsWithTag(label)
+            thread.join(1)
+            if not thread.is_alive():
+                break
+        error = TimeLimitExceeded(f"no result within {seconds:g} seconds")
+        target = TableLayout.of(root, spec).target(spec, run)
+        ledger.append([ledger_record(spec, run, FAILED, 0, None, target, f"{type(error).__name__}: {error}")])
+        raise error
+    thread.join()
+    if errors:
+        raise errors[0]
+    return results[0]
+
+
 @dataclass
 class SpecOutcome:
     """How one spec of a table list fared."""
@@ -252,13 +321,17 @@ def load_tables(
     retries: int = 0,
     clock: Callable[[], Run] | None = None,
     compact_over: int = 256,
+    pause: float = 60.0,
+    time_limit: float | Callable[[TableSpec], float] = 7200.0,
 ) -> list[SpecOutcome]:
     """Land every spec into one root and one ledger, isolating failures.
 
     Up to ``max_parallel`` tables run at once on the one session (two specs of
     one table run one after the other, each from the cursor that the table had
     before the first, so neither changes what the other lands); a failed
-    table is retried up to ``retries`` times, each attempt with a new run id.
+    table is retried up to ``retries`` times after a ``pause`` in seconds, each
+    attempt with a new run id.  A run that takes longer than ``time_limit`` seconds
+    (or what that function says for its spec) is given up and not retried.
     Refused specs run nothing and log nothing.  Afterwards the ledger is
     compacted if more than ``compact_over`` append folders have piled up.
     Returns one outcome per spec, in input order.
@@ -271,14 +344,20 @@ def load_tables(
 
     def attempt(i: int, cursor: Callable[[], _dt.datetime | None] | None) -> SpecOutcome:
         spec = specs[i]
-        result = SpecOutcome(spec, accepted=True)
-        for _ in range(retries + 1):
+        result, error = SpecOutcome(spec, accepted=True), None
+        limit = time_limit(spec) if callable(time_limit) else time_limit
+        for number in range(retries + 1):
+            if isinstance(error, TimeLimitExceeded):
+                break
+            if number:
+                time.sleep(pause)
             run = clock() if clock else Run()
             try:
-                done = load_table(spark, spec, source, root, ledger, run, cursor=cursor)
+                done = load_within(spark, spec, source, root, ledger, run, limit, cursor=cursor)
             except InvalidSpec:
                 raise
             except Exception as exc:
+                error = exc
                 result.records.append(_last_failure(spec, run, exc))
                 result.error = f"{type(exc).__name__}: {exc}"
                 result.rows_loaded = 0

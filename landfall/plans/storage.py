@@ -117,6 +117,26 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Files directly in ``path`` (full paths, sorted), none if it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile())
+
+
+def data_folders(spark: SparkSession, path: str) -> list[str]:
+    """Every folder at or below ``path`` that holds Parquet files, hidden folders included."""
+    fs, p = _fs(spark, path)
+    found = set()
+    files = fs.listFiles(p, True) if fs.exists(p) else None
+    while files is not None and files.hasNext():
+        file = files.next().getPath().toString()
+        if file.endswith(".parquet"):
+            found.add(file.rsplit("/", 1)[0])
+    return sorted(found)
+
+
 def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching a Hadoop glob pattern (one listing call per pattern level)."""
     fs, p = _fs(spark, pattern)
