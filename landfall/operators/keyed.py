@@ -155,6 +155,46 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.select(*keys, change.alias("change")).where(F.col("change").isNotNull())
 
 
+def snapshot_history(
+    snapshots: DataFrame, order: Sequence[str], keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Changes per key between each snapshot and the one before, over any number of snapshots.
+
+    A snapshot is all rows equal in ``order``, which also sorts the snapshots.
+    Returns the ``order`` columns of the later snapshot, those of the earlier
+    one with ``previous_`` before their names, the keys, and ``change``:
+    'insert', 'delete' or 'update'.  All rows of a key are compared together on
+    ``columns``, in any order and with their repeats; NULL equals NULL.
+
+    Every row counts once for its own snapshot and once against the next, so all
+    pairs are compared by one pass of grouped sums, and neither a key nor a row
+    that is repeated often is gathered anywhere.
+    """
+    own = F.struct(*[F.col(f"`{c}`") for c in order])
+    # One row per snapshot: their order fits one task, however many rows they hold.
+    listed = snapshots.select(own.alias("later")).distinct()
+    line = Window.orderBy("later")
+    steps = listed.withColumn("earlier", F.lag("later").over(line)).withColumn("next", F.lead("later").over(line))
+    sides = F.array(
+        F.struct(F.col("later").alias("at"), F.lit(1).alias("side")), F.struct(F.col("next").alias("at"), F.lit(-1).alias("side"))
+    )
+    values = [*keys, *[c for c in columns if c not in keys]]
+    counted = snapshots.groupBy(own.alias("later"), *values).agg(F.count("*").alias("n"))
+    compared = (
+        counted.join(steps.select("later", "next"), "later")
+        .select(*values, "n", F.explode(sides).alias("s")).where("s.at is not null")
+        .groupBy(F.col("s.at").alias("later"), *values)
+        .agg(F.sum(F.col("n") * F.col("s.side")).alias("more"), F.max("s.side").alias("in_later"), F.min("s.side").alias("in_earlier"))
+        .groupBy("later", *keys)
+        .agg(F.max("in_later").alias("in_later"), F.min("in_earlier").alias("in_earlier"), F.max(F.col("more") != 0).alias("differs"))
+        .where("differs")
+    )
+    change = F.when(F.col("in_earlier") == 1, "insert").when(F.col("in_later") == -1, "delete").otherwise("update")
+    return compared.join(steps.where("earlier is not null").select("later", "earlier"), "later").select(
+        *[F.col("later")[c].alias(c) for c in order], *[F.col("earlier")[c].alias(f"previous_{c}") for c in order], *keys, change.alias("change")
+    )
+
+
 def reconcile(
     source: DataFrame,
     landed: DataFrame,

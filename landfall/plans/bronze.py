@@ -14,7 +14,8 @@ lives in exactly one bucket, so a reader that lists the buckets while a merge
 is publishing sees every key once, either before or after the merge.
 Replaced generations move under the hidden ``_replaced`` folder.
 
-"Latest" is decided by ``order`` (largest wins, NULL lowest), so applying the
+The number of buckets is fixed by the table's first rows (or by the caller) and
+kept beside the table.  "Latest" is decided by ``order`` (largest wins, NULL lowest), so applying the
 same batch twice, or batches in any grouping, gives the same table.
 """
 
@@ -27,11 +28,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from landfall.functions.slicing import key_slice
-from landfall.operators.keyed import latest_per_key, merge_latest
+from landfall.functions.widening import union_widened
+from landfall.operators.keyed import latest_per_key
 from landfall.plans import storage
+from landfall.plans.landing import read_together
 
 _BUCKET = "bucket"
 _GEN = re.compile(r"gen=(\d+)$")
+BUCKET_ROWS = 1_000_000
 
 
 class CurrentStateTable:
@@ -43,7 +47,7 @@ class CurrentStateTable:
         path: str,
         keys: Sequence[str],
         order: Sequence[str | Column],
-        buckets: int = 64,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -51,6 +55,16 @@ class CurrentStateTable:
         self.order = list(order)
         self.buckets = buckets
 
+    def _settle_buckets(self, incoming: DataFrame) -> None:
+        """Take the table's number of buckets; a new table gets one for each BUCKET_ROWS of its first rows."""
+        note = f"{self.path}/_buckets"
+        if storage.exists(self.spark, note):
+            self.buckets = int(storage.read_text(self.spark, note))
+            return
+        if self.buckets is None:
+            self.buckets = max(1, -(-incoming.count() // BUCKET_ROWS))
+        storage.write_text(self.spark, note, str(self.buckets))
+
     def _bucket_of(self) -> Column:
         return key_slice(self.keys, self.buckets)
 
@@ -72,11 +86,15 @@ class CurrentStateTable:
         folders = [f for _, f in self.generations().values()]
         if not folders:
             return None
-        return self.spark.read.parquet(*folders)
+        return read_together(self.spark, folders)
 
     def merge(self, incoming: DataFrame) -> list[int]:
-        """Upsert ``incoming`` (same columns as the table); returns the touched buckets."""
-        columns = incoming.columns
+        """Upsert ``incoming``; returns the touched buckets.
+
+        Columns match by name: one that is new, or has another type than before,
+        is added or widened.
+        """
+        self._settle_buckets(incoming)
         tagged = incoming.withColumn(_BUCKET, self._bucket_of())
         # One row per bucket: bounded by the bucket count.
         touched = sorted(r[0] for r in tagged.select(_BUCKET).distinct().collect())
@@ -86,14 +104,14 @@ class CurrentStateTable:
         old = [current[b][1] for b in touched if b in current]
         # One aggregation over old and new rows: a single shuffle by key.
         if old:
-            existing = self.spark.read.parquet(*old).select(*columns)
-            merged = merge_latest(existing, incoming, self.keys, self.order)
-        else:
-            merged = latest_per_key(incoming, self.keys, self.order)
+            incoming = union_widened([read_together(self.spark, old), incoming])
+        merged = latest_per_key(incoming, self.keys, self.order)
         gen = 1 + max((g for g, _ in current.values()), default=0)
         label = uuid.uuid4().hex[:12]
         staging = f"{self.path}/_staging/{label}"
-        merged.withColumn(_BUCKET, self._bucket_of()).write.partitionBy(_BUCKET).parquet(staging)
+        # Rows meet by bucket, and large buckets are split again, so a bucket gets few files.
+        dealt = merged.withColumn(_BUCKET, self._bucket_of()).hint("rebalance", _BUCKET)
+        dealt.write.partitionBy(_BUCKET).parquet(staging)
         written = [b for b in touched if storage.exists(self.spark, f"{staging}/{_BUCKET}={b}")]
         # New generations first (readers take the highest), then the old ones out.
         storage.rename_many(

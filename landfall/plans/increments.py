@@ -17,26 +17,23 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.expressions import mark_as_text, ntz
-from landfall.functions.widening import union_widened
-from landfall.model import FAILED, LOAD_TS_COL, RUN_ID_COL, INCR, TableName
+from landfall.model import AUDIT_COLUMNS, FAILED, LOAD_TS_COL, RUN_ID_COL, INCR, TableName
 from landfall.operators.keyed import (
     distinct_versions,
     latest_per_key,
     reconcile,
+    snapshot_history,
     version_history,
 )
 from landfall.plans import storage
 from landfall.plans.bronze import CurrentStateTable
-from landfall.plans.landing import TableLayout, read_manifests
+from landfall.plans.landing import TableLayout, read_manifests, read_together
 from landfall.plans.ledger import as_ledger, committed_run_ids, success_rows
 from landfall.plans.propane import ADDRESS, ADDRESS_COLUMNS, ADDRESS_KEYS, read
 from landfall.plans.sizing import join_small
@@ -391,6 +388,32 @@ def snapshot_delete_detection(spark: SparkSession, source_dir: str) -> DataFrame
     return deleted_keys(rows, read(spark, source_dir, "customer_address"), ADDRESS_KEYS)
 
 
+SNAPSHOT_HISTORY_SQL = """
+WITH s AS (SELECT t, r, LAG(r) OVER (ORDER BY t, r) AS pr, LAG(t) OVER (ORDER BY t, r) AS pt
+           FROM (SELECT DISTINCT _ingest_load_ts AS t, _ingest_run_id AS r FROM route_assignment_snapshot)),
+b AS (SELECT t, r, CustomerId, AddressId, list_sort(list(row_text)) AS bag FROM (
+        SELECT _ingest_load_ts AS t, _ingest_run_id AS r, CustomerId, AddressId,
+               CAST((RouteId, StopSequence, ServiceDay, DriveMinutes, AccessHint, AccessHint IS NULL) AS VARCHAR) AS row_text
+        FROM route_assignment_snapshot) GROUP BY ALL),
+k AS (SELECT s.t, s.r, s.pr, b.CustomerId, b.AddressId, b.bag AS later, NULL AS earlier FROM s JOIN b ON s.t = b.t AND s.r = b.r WHERE pr IS NOT NULL
+      UNION ALL SELECT s.t, s.r, s.pr, b.CustomerId, b.AddressId, NULL, b.bag FROM s JOIN b ON s.pt = b.t AND s.pr = b.r)
+SELECT t AS load_ts, r AS run_id, pr AS previous_run_id, CustomerId, AddressId,
+       CASE WHEN MAX(earlier) IS NULL THEN 'insert' WHEN MAX(later) IS NULL THEN 'delete' ELSE 'update' END AS change
+FROM k GROUP BY ALL HAVING MAX(earlier) IS DISTINCT FROM MAX(later)
+"""
+
+
+def snapshot_history_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Route assignments that came, went or changed from each weekly snapshot to the next."""
+    snapshots = read(spark, source_dir, "route_assignment_snapshot")
+    columns = [c for c in snapshots.columns if c not in AUDIT_COLUMNS]
+    found = snapshot_history(snapshots, [LOAD_TS_COL, RUN_ID_COL], ADDRESS_KEYS, columns)
+    return found.select(
+        F.col(LOAD_TS_COL).alias("load_ts"), F.col(RUN_ID_COL).alias("run_id"),
+        F.col(f"previous_{RUN_ID_COL}").alias("previous_run_id"), *ADDRESS_KEYS, "change",
+    )
+
+
 SOURCE_RECONCILE_SQL = f"""
 WITH c AS ({COMMITTED_SQL}),
 l AS (SELECT * FROM (SELECT c.*, ROW_NUMBER() OVER (PARTITION BY CustomerId, AddressId
@@ -542,33 +565,12 @@ def committed_folders(spark: SparkSession, layout: TableLayout, ledger: DataFram
 
 
 def read_folders(spark: SparkSession, layout: TableLayout, folders: Sequence[str]) -> DataFrame:
-    """The rows of some increment folders of one table, as one table.
-
-    Columns added by later runs read as NULL for older ones.  Where the source
-    changed a column's type between runs, the column gets a type that holds
-    every run's values (see ``functions.widening``); the files stay as they are.
-    """
-
-    def read_as_one(some: Sequence[str], newest: str) -> DataFrame:
-        reader = spark.read.option("mergeSchema", "true")
-        if not {c.lower() for c in spark.read.parquet(newest).columns} & {"ingestion_date", "run_id"}:
-            # Folder keys become columns only when no landed column has their name,
-            # so a source column called run_id keeps its own values.
-            reader = reader.option("basePath", layout.increments_root)
-        return reader.parquet(*some)
-
-    try:
-        return read_as_one(folders, folders[-1])
-    except (PySparkException, Py4JJavaError) as exc:
-        if "CANNOT_MERGE" not in str(exc):
-            raise
-    # One scan for all runs of the same schema; sources rarely have more than a few.
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        schemas = pool.map(lambda folder: spark.read.parquet(folder).schema.json(), folders)
-        groups: dict[str, list[str]] = {}
-        for folder, schema in zip(folders, schemas):
-            groups.setdefault(schema, []).append(folder)
-    return union_widened([read_as_one(same, folders[-1]) for same in groups.values()])
+    """The rows of some increment folders of one table, as one table (see ``read_together``)."""
+    newest = {c.lower() for c in spark.read.parquet(folders[-1]).columns}
+    # Folder keys become columns only when no landed column has their name,
+    # so a source column called run_id keeps its own values.
+    keys = not newest & {"ingestion_date", "run_id"}
+    return read_together(spark, folders, layout.increments_root if keys else None)
 
 
 def read_committed(

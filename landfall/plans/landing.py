@@ -24,12 +24,16 @@ import json
 import time
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.functions.widening import union_widened
 from landfall.model import FULL, MANIFEST_SCHEMA, Run, TableSpec, mark_text
 from landfall.operators.landing import mark_metric, mark_value, with_audit
 from landfall.plans import storage
@@ -208,6 +212,32 @@ def read_snapshot(spark: SparkSession, layout: TableLayout, schema: StructType |
     raise FileNotFoundError(f"no snapshot under {layout.table_root}")
 
 
+def read_together(spark: SparkSession, folders: Sequence[str], base_path: str | None = None) -> DataFrame:
+    """The rows of several folders as one table, whatever has changed in their columns.
+
+    A column that only some folders have reads as NULL for the others.  One whose
+    type differs gets a type that holds every value (see ``functions.widening``);
+    the files stay as they are.  With ``base_path``, folder keys below it become columns.
+    """
+
+    def read(some: Sequence[str]) -> DataFrame:
+        reader = spark.read.option("mergeSchema", "true")
+        return (reader.option("basePath", base_path) if base_path else reader).parquet(*some)
+
+    try:
+        return read(folders)
+    except (PySparkException, Py4JJavaError) as exc:
+        if "CANNOT_MERGE" not in str(exc):
+            raise
+    # One scan for all folders of the same schema; a source rarely has more than a few.
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        schemas = pool.map(lambda folder: spark.read.parquet(folder).schema.json(), folders)
+        for folder, schema in zip(folders, schemas):
+            groups.setdefault(schema, []).append(folder)
+    return union_widened([read(same) for same in groups.values()])
+
+
 def read_increments(
     spark: SparkSession, layout: TableLayout, merge_schema: bool = True, schema: StructType | None = None
 ) -> DataFrame:
