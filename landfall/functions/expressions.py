@@ -20,9 +20,9 @@ def ntz(value: _dt.datetime | _dt.date | str | None) -> Column:
     if value is None:
         return F.lit(None).cast(T.TimestampNTZType())
     if isinstance(value, _dt.datetime):
-        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+        text = value.isoformat(" ", "microseconds")
     elif isinstance(value, _dt.date):
-        text = value.strftime("%Y-%m-%d 00:00:00")
+        text = f"{value.isoformat()} 00:00:00"
     else:
         text = value
     return F.lit(text).cast(T.TimestampNTZType())

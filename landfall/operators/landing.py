@@ -61,7 +61,7 @@ def _literal_for(df: DataFrame, column: str, value: _dt.datetime):
         return lit
     if isinstance(dtype, T.TimestampType):
         # A zoned column: the zone-less mark is read as a UTC instant.
-        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%fZ")).cast("timestamp")
+        return F.lit(value.isoformat(" ", "microseconds") + "Z").cast("timestamp")
     if isinstance(dtype, T.DateType):
         return lit.cast("date")
     return lit.cast(dtype)
