@@ -113,4 +113,4 @@ def language(df: DataFrame) -> DataFrame:
             found = [trees.predict(text) if trees else (UNKNOWN, 0.0) for text in batch]
             yield pd.DataFrame(found, columns=["lang_pred", "score"], index=batch.index)
 
-    return kept.withColumn("_found", predict("text")).select(*[f"`{c}`" for c in kept.columns], "_found.*")
+    return kept.select(F.struct("*").alias("own"), predict("text").alias("found")).select("own.*", "found.*")

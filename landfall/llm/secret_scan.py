@@ -7,7 +7,7 @@ that fewer hold looks live. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.plans.storage import ensure_checkpoint_dir
@@ -19,32 +19,47 @@ KINDS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
-    "loose": (r"\b(?=[A-Za-z]*[0-9])(?=[A-Z0-9]*[a-z])(?=[a-z0-9]*[A-Z])[A-Za-z0-9]{20,}\b", 0, 20),
+    "loose": (r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[A-Z0-9]*[a-z])(?=[a-z0-9]*[A-Z])[A-Za-z0-9]{20,}(?![A-Za-z0-9])", 0, 20),
 }
 BASE = ("assign", "access", "hex")
-SPAN = "struct<start:int,kind_no:int,kind:string,end:int,value:string>"
+MATCH = "struct<kind_no:int,number:int,gap:int,size:int,value:string>"
 MASK = "[secret]"
 
 
 def find(text: Column, kind: str) -> Column:
-    """All matches of a kind, leftmost first, with places in code points (end exclusive)."""
-    pattern, group, least = KINDS[kind]
+    """All matches of a kind, leftmost first: how far each lies behind the one before, its size and value."""
+    pattern, group, _ = KINDS[kind]
     # Each match starts where the last one ended and takes the text before the secret along, whose
     # length gives the place.
     whole = F.lit(rf"(?s)\G(.*?)({pattern})")
     part = lambda n: F.regexp_extract_all(text, whole, F.lit(n))
-    found = F.arrays_zip(F.transform(part(1), F.length).alias("gap"), F.transform(part(2), F.length).alias("size"), part(2 + group).alias("value"))
+    zipped = F.arrays_zip(F.transform(part(1), F.length).alias("gap"), F.transform(part(2), F.length).alias("size"), part(2 + group).alias("value"))
+    found = F.transform(zipped, lambda match, i: F.struct(F.lit(list(KINDS).index(kind)), i, match["gap"], match["size"], match["value"]))
+    return F.when(text.rlike(pattern), found.cast(f"array<{MATCH}>")).otherwise(F.array().cast(f"array<{MATCH}>"))
 
-    def add(done: Column, match: Column) -> Column:
-        start = done["at"] + match["gap"]
-        end = start + match["size"]
-        span = F.struct(start.alias("start"), F.lit(list(KINDS).index(kind)).alias("kind_no"), F.lit(kind).alias("kind"), end.alias("end"), match["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).cast(f"array<{SPAN}>").alias("spans"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    long_enough = F.filter(spans, lambda span: F.length(span["value"]) >= least)
-    return F.when(text.rlike(pattern), long_enough).otherwise(none)
+def placed_spans(matches: DataFrame) -> DataFrame:
+    """Matches (row, match and other columns) with their places in code points (span: start, kind_no, kind, end, value).
+
+    Values that are too short go, and so do loose words that another span overlaps. A row's matches
+    are ordered and summed up once, however many they are.
+    """
+    so_far = Window.partitionBy("row", "match.kind_no").orderBy("match.number").rowsBetween(Window.unboundedPreceding, 0)
+    # Frames that grow take one step a row; one that shrinks would be summed up anew each time.
+    up_to = lambda order: Window.partitionBy("row").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    kinds = F.array(*map(F.lit, KINDS))
+    least = F.array(*[F.lit(length) for *_, length in KINDS.values()])
+    spans = (
+        matches.withColumn("end", F.sum(F.col("match.gap") + F.col("match.size")).over(so_far).cast("int"))
+        .withColumn("start", F.col("end") - F.col("match.size")).withColumn("kind", kinds[F.col("match.kind_no")])
+        .where(F.length("match.value") >= least[F.col("match.kind_no")])
+    )
+    base = F.col("kind") != "loose"
+    before = F.max(F.when(base, F.col("end"))).over(up_to(F.asc("start")))
+    after = F.min(F.when(base, F.col("start"))).over(up_to(F.desc("start")))
+    covered = F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
+    span = F.struct("start", F.col("match.kind_no").alias("kind_no"), "kind", "end", F.col("match.value").alias("value"))
+    return spans.withColumn("covered", covered).where(base | ~F.col("covered")).withColumn("span", span).drop("match", "start", "end", "kind", "covered")
 
 
 def scan(df: DataFrame, *, repository: str = "doc_id", owner: str = "source", example_owners: int = 3) -> DataFrame:
@@ -58,16 +73,14 @@ def scan(df: DataFrame, *, repository: str = "doc_id", owner: str = "source", ex
     """
     ensure_checkpoint_dir(df.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    base = F.concat(*[find(F.col("t"), kind) for kind in BASE])
     found = (
         df.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(repository).alias("repository"), F.col(owner).alias("owner"), text.alias("t"))
-        .select("doc_id", "text_hash", "repository", "owner", base.alias("base"), find(F.col("t"), "loose").alias("loose"))
-        .withColumn("loose", F.filter("loose", lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))))
-        .select("doc_id", "text_hash", "repository", "owner", F.concat("base", "loose").alias("spans"), F.monotonically_increasing_id().alias("row"))
+        .select("doc_id", "text_hash", "repository", "owner", F.concat(*[find(F.col("t"), kind) for kind in KINDS]).alias("matches"))
+        .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
-    holding = found.where(F.size("spans") > 0)
-    spans = holding.select("row", "doc_id", "text_hash", "repository", "owner", F.explode("spans").alias("span")).withColumn(
+    holding = found.where(F.size("matches") > 0)
+    spans = placed_spans(holding.select("row", "repository", "owner", F.explode("matches").alias("match"))).withColumn(
         "hash", F.sha2(F.col("span.value"), 256)
     )
     # Repositories first, then owners: each step sums up before its shuffle, so a value that a
@@ -85,7 +98,7 @@ def scan(df: DataFrame, *, repository: str = "doc_id", owner: str = "source", ex
     with_spans = holding.select("row", "doc_id", "text_hash").join(kept, "row", "left").select(
         "doc_id", "text_hash", F.coalesce("spans", none).alias("spans")
     )
-    return with_spans.union(found.where(F.size("spans") == 0).select("doc_id", "text_hash", none))
+    return with_spans.union(found.where(F.size("matches") == 0).select("doc_id", "text_hash", none))
 
 
 def mask(df: DataFrame, **parameters) -> DataFrame:
@@ -93,11 +106,11 @@ def mask(df: DataFrame, **parameters) -> DataFrame:
 
     Rows and columns stay otherwise as they are. Parameters are those of scan.
     """
-    found = scan(df, **parameters).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"]).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")
-    )
-    joined = df.join(found, df["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(df["text"]) == found["_hash"]), "left")
-    text = F.col("text")
+    found = scan(df, **parameters).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
+    # All of df's columns stand in one, so that none can clash with the spans.
+    rows = df.select(F.struct(*[df[f"`{name}`"] for name in df.columns]).alias("own"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("h"))
+    joined = rows.join(found, rows["id"].eqNullSafe(found["doc_id"]) & (rows["h"] == found["text_hash"]), "left")
+    text = F.col("own")["text"]
 
     def cut(done: Column, span: Column) -> Column:
         before = F.concat(done["out"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(MASK))
@@ -107,13 +120,15 @@ def mask(df: DataFrame, **parameters) -> DataFrame:
         )
 
     masked = F.aggregate(
-        "_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
+        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
         lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
     )
-    clean = joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(masked))
+    joined = joined.select("own", F.when(F.col("spans").isNull(), text).otherwise(masked).alias("masked"), F.col("spans").isNotNull().alias("changed"))
+    new = {"text": F.col("masked")}
     if "n_chars" in df.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(df.schema["n_chars"].dataType))
-    return clean.select(*[f"`{name}`" for name in df.columns])
+        length = F.length("masked").cast(df.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("changed"), length).otherwise(F.col("own")["n_chars"])
+    return joined.select(*[new.get(name, F.col("own")[name]).alias(name) for name in df.columns])
 
 
 def secret_digests(df: DataFrame, **parameters) -> DataFrame:

@@ -47,12 +47,13 @@ class WordEncoder(dict):
 
     No token reaches from a sign into the white space after it, so a text's ids are those of its
     words (white space with the signs after it) in a row; nor from a letter into another sign, so
-    a word's letters go straight to the vocabulary's merges. Special tokens' strings are plain text.
+    a word's letters go straight to the vocabulary's merges. A text that spells out one of the
+    vocabulary's added tokens goes to the library as a whole, which gives that token its own id.
     """
 
     def __init__(self, vocabulary: str):
         self.library = Tokenizer.from_str(vocabulary)
-        self.library.encode_special_tokens = True
+        self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.merges = self.library.model
         # The vocabulary spells each byte as one character: itself if it is printable, else one from 256 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -76,6 +77,8 @@ class WordEncoder(dict):
         """The text's ids as little-endian unsigned 32-bit integers."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
+        if any(token in text for token in self.added):
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self.__getitem__, WORD.findall(text)))
 
 
@@ -210,7 +213,7 @@ def write_token_files(
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
-    """One row per document of the files that write_token_files reports.
+    """One row per document of the files that write_token_files reports, read by a task for each file.
 
     start counts the ids of all documents before it; ids_crc32 is the CRC-32 of its own ids' bytes.
     """
@@ -233,7 +236,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
     return (
-        placed.select("path", "start").repartition(F.col("path"))
+        placed.select("path", "start", (F.row_number().over(Window.orderBy("part")) - 1).alias("number"))
+        .repartitionById(max(1, files.count()), "number")
         .mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
         .withColumn("doc_id", F.when(F.col("doc_id") != -(2**63), F.col("doc_id")))
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +30,7 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòó
 CODES = {letter: i + 1 for i, letter in enumerate(LETTERS)}
 SIZE = len(LETTERS) + 2
 WORD = re.compile(r"[^\W\d_]+")
+PLAIN = re.compile(r"(?<!\S)[^\W\d_]+(?=[.,;:?]?(?!\S))")
 _SIGNS = "".join(map(re.escape, LEET))
 #: Stretches worth a lattice: a word with a sign right before or after a letter, a letter three times
 #: or more in a row, and single letters set apart by single blanks or marks.
@@ -57,12 +58,17 @@ def language_model(df: DataFrame) -> np.ndarray:
         table[ord(c)] = CODES.get(low, SIZE - 1 if c.isalpha() else 0)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(SIZE**3, "i8")
+        seen, waiting, n = np.zeros(SIZE**3, "i8"), [np.empty(0, "i8")], 0
         for batch in batches:
             for text in batch["text"]:
                 points = np.frombuffer(f"  {text or ''} ".encode("utf-32-le"), "<u4")
                 code = np.where(points < 0x250, table[np.minimum(points, 0x24F)], SIZE - 1)
-                seen += np.bincount((code[:-2] * SIZE + code[1:-1]) * SIZE + code[2:], minlength=SIZE**3)
+                waiting.append((code[:-2] * SIZE + code[1:-1]) * SIZE + code[2:])
+                n += len(code)
+                if n > 1 << 20:
+                    seen += np.bincount(np.concatenate(waiting), minlength=SIZE**3)
+                    waiting, n = [np.empty(0, "i8")], 0
+        seen += np.bincount(np.concatenate(waiting), minlength=SIZE**3)
         at = np.flatnonzero(seen)
         yield pd.DataFrame({"code": at, "n": seen[at]})
 
@@ -84,11 +90,12 @@ def restore(stretch: str, costs: np.ndarray) -> str:
     a gap, may be left out. Paths that end in the same two characters compete; the cheapest stays.
     Each path ends in a border, so signs at the end are letters only if they complete a word.
     """
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # A reading is its last letter and the reading before it, so long ones cost no more a step.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     stretch = stretch.lower()
     last_letter = max((i for i, sign in enumerate(stretch) if sign.isalpha()), default=-1)
     for i, sign in enumerate(stretch):
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         border = MARK_COST if i > last_letter and sign in MARKS else BORDER_COST
         again = i > 0 and sign == stretch[i - 1]
         if sign in LEET:
@@ -102,28 +109,49 @@ def restore(stretch: str, costs: np.ndarray) -> str:
             twice = sign not in (stretch[max(0, i - 2) : i - 1], stretch[i + 1 : i + 2])
             skip = DOUBLE_COST if twice else REPEAT_COST
         for (a, b), (cost, text) in paths.items():
-            moves = [((b, c), cost + extra + float(costs[a, b, c]), text + letter) for letter, extra in choices for c in [CODES.get(letter, 0 if letter == " " else SIZE - 1)]]
+            moves = [((b, c), cost + extra + float(costs[a, b, c]), (letter, text)) for letter, extra in choices for c in [CODES.get(letter, 0 if letter == " " else SIZE - 1)]]
             if skip is not None:
                 moves.append(((a, b), cost + skip, text))
-            if i > last_letter and text.endswith(" "):  # more signs after the word's end
+            if i > last_letter and text and text[0] == " ":  # more signs after the word's end
                 moves.append(((a, b), cost + border, text))
             for state, new, shown in moves:
                 if state not in following or new < following[state][0]:
                     following[state] = new, shown
         paths = following
     ended = ((cost + (float(costs[a, b, 0]) if b else 0.0), text) for (a, b), (cost, text) in paths.items())
-    return min(ended)[1].strip()
+    letters, rest = [], min(ended, key=lambda path: path[0])[1]
+    while rest:
+        letters.append(rest[0])
+        rest = rest[1]
+    return "".join(reversed(letters)).strip()
 
 
 #: Kinds of characters for the quick search: 1 letter, 2 sign with a reading, 3 gap.
 KINDS = np.array([1 if c.isalpha() else 2 if c in LEET else 3 if c in " .-_*" else 0 for c in map(chr, range(0x250))], "u1")
 
 
+def plain_words(texts: Iterable[str | None]) -> frozenset[str]:
+    """The words that at least two texts spell out in letters alone."""
+    seen = Counter(word for text in texts for word in set(PLAIN.findall((text or "").lower())))
+    return frozenset(word for word, n in seen.items() if n > 1)
+
+
 class Restorer:
-    """Restores whole texts; remembers stretches that come again."""
+    """Restores whole texts; remembers stretches that come again.
+
+    With words, a stretch stays as it is unless its likeliest reading consists of these: "idi0t" hides
+    a word, "mp3", "4th" and "C++" don't.
+    """
+
+    def __init__(self, costs: np.ndarray, words: frozenset[str] | None = None):
+        def read(stretch: str) -> str:
+            found = restore(stretch, costs)
+            return found if words is None or words.issuperset(WORD.findall(found)) else stretch
+
+        self.long, self.short = read, lru_cache(50_000)(read)
 
-    def __init__(self, costs: np.ndarray):
-        self.read = lru_cache(50_000)(lambda stretch: restore(stretch, costs))
+    def read(self, stretch: str) -> str:
+        return (self.short if len(stretch) < 100 else self.long)(stretch)
 
     @staticmethod
     def suspects(text: str) -> np.ndarray:
@@ -146,7 +174,11 @@ class Restorer:
                 continue
             # From the start of the word to its end, or as far as the letters set apart go.
             start = max(done, text.rfind(" ", done, max(place, 0)) + 1, text.rfind("\n", done, max(place, 0)) + 1)
-            found = DISGUISED.search(text, start, place + 400)
+            end = place + 400
+            found = DISGUISED.search(text, start, end)
+            while found and found.end() == end < len(text):  # it goes on
+                end += 8 * (end - start)
+                found = DISGUISED.search(text, start, end)
             if found and found.start() <= place + 1:
                 parts += text[done : found.start()], self.read(found[0])
                 done = found.end()
@@ -220,15 +252,16 @@ def toxicity(df: DataFrame, labels: DataFrame) -> DataFrame:
         return kept.withColumn("score", F.lit(0.0)).withColumn("predicted", F.lit(0))
     sample = texts.join(F.broadcast(bounded_sample(marked, "toxic", SAMPLE_ROWS)), "doc_id").select("text", "toxic", fold().alias("fold")).toPandas()
     costs = language_model(df)
-    restorer = Restorer(costs)
+    words = plain_words(sample["text"])
+    restorer = Restorer(costs, words)
     model = ToxicWords([restorer(t or "") for t in sample["text"]], sample["toxic"].to_numpy(), sample["fold"].to_numpy(), sizes[1] / sum(sizes.values()))
     model.known.clear()
-    shared = df.sparkSession.sparkContext.broadcast((costs, model))
+    shared = df.sparkSession.sparkContext.broadcast((costs, words, model))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        costs, model = shared.value
-        restored = Restorer(costs)
+        costs, words, model = shared.value
+        restored = Restorer(costs, words)
         for batch in batches:
             yield pd.Series([model.score(restored(text or "")) for text in batch], dtype="f8")
         model.known.clear()  # the worker lives on
