@@ -19,7 +19,7 @@ def usable(embedding: str) -> Column:
     )
 
 
-def learn_rotation(vectors: np.ndarray, rounds: int = 30) -> np.ndarray:
+def learn_rotation(vectors: np.ndarray, rounds: int = 30, bits: int = BITS, seed: int = 7) -> np.ndarray:
     """Directions (one per bit) whose signs lose least of the vectors' angles.
 
     The vectors' principal directions are turned so that each vector comes near a corner of the
@@ -27,17 +27,17 @@ def learn_rotation(vectors: np.ndarray, rounds: int = 30) -> np.ndarray:
     """
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     _, principal = np.linalg.eigh(unit.T @ unit)
-    principal = principal[:, ::-1][:, :BITS]
+    principal = principal[:, ::-1][:, :bits]
     flat = unit @ principal
-    turn = np.linalg.qr(np.random.default_rng(7).normal(size=(flat.shape[1],) * 2))[0]
+    turn = np.linalg.qr(np.random.default_rng(seed).normal(size=(flat.shape[1],) * 2))[0]
     for _ in range(rounds):
         left, _, right = np.linalg.svd(flat.T @ np.where(flat @ turn > 0, 1.0, -1.0))
         turn = left @ right
     return principal @ turn
 
 
-def rotations(vectors: DataFrame, row_id: str) -> dict[int, np.ndarray]:
-    """A rotation for each length of vector, learned from the SAMPLE_ROWS rows of lowest hash."""
+def sample(vectors: DataFrame, row_id: str) -> dict[int, np.ndarray]:
+    """The SAMPLE_ROWS vectors of lowest hash, by their length."""
     rows = (
         vectors.select(F.xxhash64(row_id, "embedding").alias("h"), "embedding")
         .orderBy("h").limit(SAMPLE_ROWS).collect()
@@ -45,7 +45,12 @@ def rotations(vectors: DataFrame, row_id: str) -> dict[int, np.ndarray]:
     lengths: dict[int, list] = {}
     for row in rows:
         lengths.setdefault(len(row["embedding"]), []).append(row["embedding"])
-    return {n: learn_rotation(np.array(own, "f8")) for n, own in lengths.items()}
+    return {n: np.array(own, "f8") for n, own in lengths.items()}
+
+
+def rotations(vectors: DataFrame, row_id: str) -> dict[int, np.ndarray]:
+    """A rotation for each length of vector, learned from a sample."""
+    return {n: learn_rotation(own) for n, own in sample(vectors, row_id).items()}
 
 
 def codes(vectors: np.ndarray, known: dict[int, np.ndarray]) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Near-duplicate vectors: binary codes find candidates, the original vectors decide.
 
-Vectors of one label and code form a cell. Cells whose codes differ in few bits are found through
+Equal vectors of one label count as one, with their number. Vectors of one label and code form a cell. Cells whose codes differ in few bits are found through
 tables of the codes' substrings; then the vectors of such cells are compared in blocks.
 """
 
@@ -52,9 +52,14 @@ def embedding_duplicates(df: DataFrame, *, cosine: float = 0.93) -> DataFrame:
     Rows without a label or a usable vector, and vectors of different lengths, link with nothing.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    rows = df.select("vec_id", "embedding", "label", F.monotonically_increasing_id().alias("row")).checkpoint()
-    valid = rows.where(F.col("label").isNotNull() & usable("embedding"))
-    known = rotations(valid, "vec_id")
+    twin = F.struct(F.xxhash64("label", "embedding").alias("a"), F.xxhash64("embedding", "label").alias("b"))
+    rows = df.select("vec_id", F.when(F.col("label").isNotNull() & usable("embedding"), twin).alias("twin"), "embedding", "label")
+    valid = (
+        rows.where("twin is not null").groupBy("twin")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding"), F.any_value("label").alias("label"))
+        .withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    )
+    known = rotations(valid, "first_id")
 
     @F.pandas_udf("long")
     def code(vectors: pd.Series) -> pd.Series:
@@ -78,31 +83,32 @@ def embedding_duplicates(df: DataFrame, *, cosine: float = 0.93) -> DataFrame:
     blocks = (
         coded.join(cells.join(wanted, "cell", "left_semi").select("cell", F.ceil(F.col("n") / BLOCK_ROWS).alias("n")), "cell")
         .groupBy("cell", F.expr("pmod(xxhash64(row), n)").alias("block"))
-        .agg(F.collect_list(F.struct("row", "embedding")).alias("rows"))
+        .agg(F.collect_list(F.struct("row", "copies", "embedding")).alias("rows"))
     )
     side = lambda name: blocks.select(
         F.col("cell").alias(name), F.col("block").alias(f"block_{name}"),
-        F.col("rows.row").alias(f"ids_{name}"), F.flatten("rows.embedding").alias(f"vectors_{name}"),
+        F.col("rows.row").alias(f"ids_{name}"), F.col("rows.copies").alias(f"copies_{name}"), F.flatten("rows.embedding").alias(f"vectors_{name}"),
     )
     pairs = near.join(side("a"), "a").join(side("b"), "b").where("a != b or block_a <= block_b").select(
-        ((F.col("a") == F.col("b")) & (F.col("block_a") == F.col("block_b"))).alias("own"), "ids_a", "vectors_a", "ids_b", "vectors_b"
+        ((F.col("a") == F.col("b")) & (F.col("block_a") == F.col("block_b"))).alias("own"),
+        "ids_a", "copies_a", "vectors_a", "ids_b", "copies_b", "vectors_b",
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unit = lambda ids, flat: (m := np.asarray(flat, "f8").reshape(len(ids), -1)) / np.linalg.norm(m, axis=1, keepdims=True)
         for batch in batches:
             found = []
-            for own, ids_a, vectors_a, ids_b, vectors_b in batch.itertuples(index=False):
+            for own, ids_a, copies_a, vectors_a, ids_b, copies_b, vectors_b in batch.itertuples(index=False):
                 linked = unit(ids_a, vectors_a) @ unit(ids_b, vectors_b).T >= cosine
                 if own:
-                    ids = np.asarray(ids_a)
+                    ids, copies = np.asarray(ids_a), np.asarray(copies_a)
                     np.fill_diagonal(linked, False)
                 else:
-                    ids, n = np.concatenate([ids_a, ids_b]), len(ids_a)
+                    ids, copies, n = np.concatenate([ids_a, ids_b]), np.concatenate([copies_a, copies_b]), len(ids_a)
                     whole = np.zeros((len(ids), len(ids)), bool)
                     whole[:n, n:], whole[n:, :n] = linked, linked.T
                     linked = whole
-                n_links = linked.sum(1)
+                n_links = linked @ copies
                 if n_links.any():
                     at = np.flatnonzero(n_links)
                     found.append(pd.DataFrame({"row": ids[at], "n": n_links[at], "to": ids[spanning_links(linked)[at]]}))
@@ -112,9 +118,15 @@ def embedding_duplicates(df: DataFrame, *, cosine: float = 0.93) -> DataFrame:
     links = pairs.mapInPandas(compare, "row long, n long, to long").checkpoint()
     counts = links.groupBy("row").agg(F.sum("n").alias("n_links"))
     groups = connected_components(links.select(F.col("row").alias("src"), F.col("to").alias("dst")).distinct())
-    named = rows.select("vec_id", "row").join(groups, F.col("row") == F.col("id")).groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    linked = counts.join(groups.withColumnRenamed("id", "row"), "row").join(named, "component").select("row", "n_links", "component_id")
-    return rows.select("vec_id", "row").join(linked, "row", "left").select(
+    linked = (
+        valid.select("twin", "row", "first_id", "copies").join(counts, "row", "left")
+        .join(groups.withColumnRenamed("id", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
+    )
+    named = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    found = linked.join(named, "component").select(
+        F.col("twin").alias("of"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
+    )
+    return rows.select("vec_id", "twin").join(found, F.col("twin") == F.col("of"), "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),

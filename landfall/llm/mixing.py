@@ -72,8 +72,8 @@ def mix(
     df has doc_id, text and source. Sources in order of code points, null last, take weights and
     schedules in turn; share and most are as in fill_targets. Returns doc_id, text_hash, size
     (words; null text: 0), source, source_size, target (both of its source), taken (words the mix
-    takes of it, repeats counted), positions (where its repeats stand in the run, in words from the
-    start; empty if it is not taken). Documents are taken whole: in each full pass, and in the last
+    takes of it, repeats counted), positions (where its repeats stand in the run: the moment, from 0 to 1,
+    times the words of all targets; empty if it is not taken). Documents are taken whole: in each full pass, and in the last
     one while the middle of the document lies before the target, so a source misses its target by
     half a document at most. Documents of no words are taken once. The order is a hash of doc_id and
     text, so reruns agree. Only one row per source and per bucket of documents is gathered.
