@@ -45,6 +45,11 @@ def pick_per_group(
     )
 
 
+def having(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """df's rows whose value of the named column is in keys, with df's order of columns."""
+    return df.join(keys, name, "left_semi").select(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The latest version of every key: largest ``order``, NULL lowest."""
     return pick_per_group(df, keys, order, largest=True)

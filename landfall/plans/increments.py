@@ -26,6 +26,7 @@ from landfall.functions.expressions import mark_as_text, ntz
 from landfall.model import AUDIT_COLUMNS, FAILED, LOAD_TS_COL, RUN_ID_COL, INCR, TableName
 from landfall.operators.keyed import (
     distinct_versions,
+    having,
     latest_per_key,
     reconcile,
     snapshot_history,
@@ -36,7 +37,6 @@ from landfall.plans.bronze import CurrentStateTable
 from landfall.plans.landing import TableLayout, read_manifests, read_together
 from landfall.plans.ledger import as_ledger, committed_run_ids, success_rows
 from landfall.plans.propane import ADDRESS, ADDRESS_COLUMNS, ADDRESS_KEYS, read
-from landfall.plans.sizing import join_small
 
 # Latest version first: the later landing, then the later modification (NULL lowest).
 LATEST_ORDER = [LOAD_TS_COL, "ModifiedDate"]
@@ -45,7 +45,7 @@ LATEST_ORDER = [LOAD_TS_COL, "ModifiedDate"]
 def committed(increments: DataFrame, ledger: DataFrame, name: TableName) -> DataFrame:
     """Increment rows of runs the ledger records as SUCCESS for ``name``."""
     ids = committed_run_ids(ledger, name).withColumnRenamed("run_id", RUN_ID_COL)
-    return join_small(increments, ids, [RUN_ID_COL], "left_semi")
+    return having(increments, ids, RUN_ID_COL)
 
 
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -283,7 +283,7 @@ GROUP BY i.ingestion_date, i.run_id
 def folder_counts(increments: DataFrame, ledger: DataFrame, name: TableName) -> DataFrame:
     counts = increments.groupBy("ingestion_date", "run_id").agg(F.count(F.lit(1)).alias("rows"))
     ids = committed_run_ids(ledger, name).withColumn("committed", F.lit(True))
-    return join_small(counts, ids, ["run_id"], "left").select(
+    return counts.join(ids, "run_id", "left").select(
         "ingestion_date", "run_id", "rows", F.coalesce("committed", F.lit(False)).alias("committed")
     )
 
@@ -310,7 +310,7 @@ GROUP BY i._ingest_run_id
 
 def orphan_runs(increments: DataFrame, ledger: DataFrame, name: TableName) -> DataFrame:
     ids = committed_run_ids(ledger, name).withColumnRenamed("run_id", RUN_ID_COL)
-    orphans = join_small(increments, ids, [RUN_ID_COL], "left_anti")
+    orphans = increments.join(ids, RUN_ID_COL, "left_anti")
     per_run = orphans.groupBy(RUN_ID_COL).agg(
         F.min("ingestion_date").alias("ingestion_date"), F.count(F.lit(1)).alias("rows")
     )
@@ -319,7 +319,7 @@ def orphan_runs(increments: DataFrame, ledger: DataFrame, name: TableName) -> Da
         .select(F.col("run_id").alias(RUN_ID_COL), F.lit(FAILED).alias("ledger_status"))
         .distinct()
     )
-    return join_small(per_run, failed, [RUN_ID_COL], "left").select(
+    return per_run.join(failed, RUN_ID_COL, "left").select(
         F.col(RUN_ID_COL).alias("run_id"), "ingestion_date", "rows", "ledger_status"
     )
 

@@ -32,7 +32,6 @@ from landfall.plans.propane import (
     erp_source,
     read,
 )
-from landfall.plans.sizing import join_small
 from landfall.plans.storage import ensure_checkpoint_dir
 
 
@@ -200,14 +199,14 @@ def key_duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
 
     Repeated keys are found on the key columns alone, so only narrow rows are
     shuffled; the wide rows are then fetched for those keys only, through a
-    size-checked broadcast semi-join (a shuffled one beyond the bound).
+    semi-join.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    # Checkpointed: the repeated keys feed a size check, the semi-join and the result.
+    # Checkpointed: the repeated keys feed the semi-join and the result.
     dup = (
         df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     ).checkpoint()
-    rows = join_small(df, dup.select(*keys), keys, "left_semi")
+    rows = df.join(dup.select(*keys), list(keys), "left_semi")
     whole = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     distinct = rows.groupBy(*keys).agg(F.count_distinct(whole).alias("distinct_rows"))
     return dup.join(distinct, keys).select(*keys, "copies", "distinct_rows")

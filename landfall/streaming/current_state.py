@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.model import FAILED, RUN_ID_COL, TableName
+from landfall.operators.keyed import having
 from landfall.plans import storage
 from landfall.plans.bronze import CurrentStateTable
 from landfall.plans.ledger import committed_run_ids
-from landfall.plans.sizing import join_small
 
 _GEN = re.compile(r"gen=(\d+)$")
 
@@ -58,8 +58,8 @@ def fold_batches(
             .select(F.col("run_id").alias(RUN_ID_COL))
             .distinct()
         )
-        table.merge(join_small(rows, ok, [RUN_ID_COL], "left_semi"))
-        waiting = join_small(join_small(rows, ok, [RUN_ID_COL], "left_anti"), failed, [RUN_ID_COL], "left_anti")
+        table.merge(having(rows, ok, RUN_ID_COL))
+        waiting = rows.join(ok.union(failed), RUN_ID_COL, "left_anti")
         staging = f"{pending}/_staging/{uuid.uuid4().hex[:12]}"
         waiting.write.parquet(staging)
         target = f"{pending}/gen={batch_id:012d}"
