@@ -122,6 +122,24 @@ def version_history(
     )
 
 
+def as_of_join(df: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:
+    """df's rows, each with the version of its key that applied at its moment ``at``.
+
+    That is the one of the largest ``since`` not after it; where there is none, the version's columns
+    are NULL. ``versions`` holds one row per key and ``since``, none of them NULL, and shares no
+    column but the keys with df. Each version applies until the next, so a row meets one at most
+    and none is lost or multiplied.
+    """
+    until = F.lead(since).over(Window.partitionBy(*keys).orderBy(since))
+    spans = versions.select(
+        *[F.col(k).alias(f"__of_{k}") for k in keys], *[c for c in versions.columns if c not in keys], until.alias("__until")
+    )
+    applies = (F.col(at) >= F.col(since)) & (F.col("__until").isNull() | (F.col(at) < F.col("__until")))
+    for key in keys:
+        applies &= F.col(key) == F.col(f"__of_{key}")
+    return df.join(spans, applies, "left").drop("__until", *[f"__of_{k}" for k in keys])
+
+
 def _key_fingerprint(df: DataFrame, keys: Sequence[str], columns: Sequence[str], tag: str) -> DataFrame:
     """One row per key: its row count, smallest and largest row, and a hash sum of its rows.
 
