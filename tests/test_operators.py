@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.functions import error_type, key_parts, key_slice, mark_as_text, slice_predicates
-from landfall.operators.keyed import latest_per_key, reconcile, snapshot_diff, version_history
+from landfall.operators.keyed import as_of_join, latest_per_key, reconcile, snapshot_diff, version_history
 from landfall.operators.landing import batch_stats, since, with_audit
 from landfall.operators.sketches import distinct_key_estimate, heavy_keys, watermark_cuts
 from landfall.model import Run, TableSpec
@@ -224,3 +224,16 @@ def test_key_slice_with_awkward_column_names(spark):
     df = spark.createDataFrame([(1, "x"), (2, None)], "`a.b` int, `c d` string")
     got = df.select(key_slice(["a.b", "c d"], 4).alias("s")).collect()
     assert all(0 <= r.s < 4 for r in got)
+
+
+def test_as_of_join_keeps_every_row_once(spark):
+    events = [(1, 0), (1, 5), (1, 5), (1, 9), (1, 10), (1, 99), (2, 50), (None, 50), (3, 50), (1, None)]
+    versions = [(1, 5, "first"), (1, 10, "second"), (2, 60, "later"), (3, 1, None)]
+    df = spark.createDataFrame(events, "key int, at int")
+    known = spark.createDataFrame(versions, "key int, since int, name string")
+    found = as_of_join(df, known, ["key"], at="at", since="since")
+    assert found.columns == ["key", "at", "since", "name"]
+    names = {(1, 5): (5, "first"), (1, 9): (5, "first"), (1, 10): (10, "second"), (1, 99): (10, "second"), (3, 50): (1, None)}
+    expected = [(*event, *names.get(event, (None, None))) for event in events]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    assert as_of_join(df, known.limit(0), ["key"], at="at", since="since").count() == len(events)
