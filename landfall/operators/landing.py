@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,13 +42,18 @@ def since(
         return df
     c = F.col(_quoted(column))
     if watermark is not None:
-        df = df.where(c > _literal_for(df, column, watermark))
+        df = df.where(above(df, column, watermark))
     if until is not None:
         within = c <= _literal_for(df, column, until)
         df = df.where(within if watermark is not None else within | c.isNull())
     return df
 
 
+def above(df: DataFrame, column: str, watermark: _dt.datetime) -> Column:
+    """Whether ``column`` is strictly above ``watermark``; NULL for NULL."""
+    return F.col(_quoted(column)) > _literal_for(df, column, watermark)
+
+
 def _quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 

@@ -31,7 +31,7 @@ from landfall.plans.landing import MANIFEST, TableLayout
 ERASED = "_erased"
 
 
-def _plain(path: str) -> str:
+def plain_path(path: str) -> str:
     """A path without scheme and percent signs, as it compares between Spark and Hadoop."""
     return re.sub(r"^file:/+", "/", unquote(path))
 
@@ -55,15 +55,29 @@ def complete_exchanges(spark: SparkSession, layout: TableLayout) -> None:
         storage.write_text(spark, f"{journal}/done", "")
 
 
+def exchange_folders(spark: SparkSession, layout: TableLayout, label: str, exchanges: Sequence[dict]) -> None:
+    """Put complete copies in the place of landed folders, which are set aside.
+
+    Each exchange names the ``place``, where it goes (``aside``) and its ``copy``, or None if no row
+    is left.  A copy takes over the manifest.  The journal is written last, so
+    an interrupted call changes nothing or is completed by ``complete_exchanges``.
+    """
+    for step in exchanges:
+        if step["copy"] and storage.exists(spark, f"{step['place']}/{MANIFEST}"):
+            storage.write_text(spark, f"{step['copy']}/{MANIFEST}/part-00000.json", _manifest_text(spark, step["place"]))
+    storage.write_text(spark, f"{_journals(layout)}/{label}/exchanges", json.dumps(exchanges))
+    complete_exchanges(spark, layout)
+
+
 def _folders_with(spark: SparkSession, folders: Sequence[str], rows: DataFrame) -> list[str]:
     """Those of ``folders`` that hold a row whose columns equal one of ``rows``."""
-    known = {_plain(folder): folder for folder in folders}
+    known = {plain_path(folder): folder for folder in folders}
     files = (
         spark.read.schema(rows.schema).parquet(*folders).withColumn("file", F.col("_metadata.file_path"))
         .join(rows, rows.columns, "left_semi").select("file").distinct()
     )
     # One row per file that needs a copy, and each gets one below.
-    found = {_plain(r["file"]).rsplit("/", 1)[0] for r in files.toLocalIterator()}
+    found = {plain_path(r["file"]).rsplit("/", 1)[0] for r in files.toLocalIterator()}
     return [folder for plain, folder in known.items() if plain in found]
 
 
@@ -93,14 +107,11 @@ def erase_rows(spark: SparkSession, layout: TableLayout, rows: DataFrame, thread
             if spark.read.parquet(copy).isEmpty():
                 storage.remove_own(spark, copy)
                 copy = None
-            elif storage.exists(spark, f"{folder}/{MANIFEST}"):
-                storage.write_text(spark, f"{copy}/{MANIFEST}/part-00000.json", _manifest_text(spark, folder))
             return {"place": folder, "aside": f"{layout.table_root}/{ERASED}/{label}/{number}", "copy": copy}
 
         with ThreadPoolExecutor(max_workers=threads) as pool:
             exchanges = list(pool.map(clean, enumerate(affected)))
-        storage.write_text(spark, f"{_journals(layout)}/{label}/exchanges", json.dumps(exchanges))
-        complete_exchanges(spark, layout)
+        exchange_folders(spark, layout, label, exchanges)
     return [f for part in storage.list_dirs(spark, f"{layout.table_root}/{ERASED}") for f in storage.list_dirs(spark, part)]
 
 

@@ -212,17 +212,21 @@ def read_snapshot(spark: SparkSession, layout: TableLayout, schema: StructType |
     raise FileNotFoundError(f"no snapshot under {layout.table_root}")
 
 
-def read_together(spark: SparkSession, folders: Sequence[str], base_path: str | None = None) -> DataFrame:
+def read_together(
+    spark: SparkSession, folders: Sequence[str], base_path: str | None = None, file_column: str | None = None
+) -> DataFrame:
     """The rows of several folders as one table, whatever has changed in their columns.
 
     A column that only some folders have reads as NULL for the others.  One whose
     type differs gets a type that holds every value (see ``functions.widening``);
-    the files stay as they are.  With ``base_path``, folder keys below it become columns.
+    the files stay as they are.  With ``base_path``, folder keys below it become columns;
+    ``file_column`` adds each row's file under that name.
     """
 
     def read(some: Sequence[str]) -> DataFrame:
         reader = spark.read.option("mergeSchema", "true")
-        return (reader.option("basePath", base_path) if base_path else reader).parquet(*some)
+        rows = (reader.option("basePath", base_path) if base_path else reader).parquet(*some)
+        return rows.withColumn(file_column, F.col("_metadata.file_path")) if file_column else rows
 
     try:
         return read(folders)
