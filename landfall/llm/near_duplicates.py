@@ -3,8 +3,10 @@
 Each permutation of a document's shingle hashes yields two values, its minimum and its maximum, so
 a signature costs half the hash evaluations of one with minima alone; bands of the values bring
 similar documents together. Documents that share bands, directly or through others, form a family;
-within a family every pair of different sets is compared exactly. Documents with equal sets are
-one class from the start and are compared once.
+within a family sets are compared exactly. Documents with equal sets are one class from the start
+and are compared once. A large family is first compared block by block, each with one common
+member, which as a rule connects all its near copies; after that only those still unconnected
+are compared with the rest.
 """
 
 from __future__ import annotations
@@ -153,8 +155,7 @@ def near_duplicates(df: DataFrame, *, words: int = 5, percent: int = 80) -> Data
     hubs = banded.groupBy("band").agg(F.min("class").alias("hub"), F.count("*").alias("n")).where("n > 1")
     meetings = banded.join(hubs, "band").select(F.col("class").alias("src"), F.col("hub").alias("dst"))
     families = connected_components(meetings.where("src != dst").distinct())
-    links = _confirmed_links(df, classes, families, words, percent)
-    groups = connected_components(links).select(F.col("id").alias("class"), "component")
+    groups = _similar_classes(df, classes, families, words, percent)
     known = classes.select("class", "first_id").join(groups, "class", "left").withColumn(
         "component", F.coalesce("component", "class")
     )
@@ -167,28 +168,60 @@ def near_duplicates(df: DataFrame, *, words: int = 5, percent: int = 80) -> Data
     )
 
 
-def _confirmed_links(df: DataFrame, classes: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (src, dst) between classes of one family, enough to connect all that are similar."""
-    members = families.join(classes.select("class", "sample"), F.col("id") == F.col("class"))
-    blocks = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("sample.n_bytes") / BLOCK_BYTES)).cast("int").alias("n")
+def _blocks_for(n_bytes: str):
+    """How many blocks the rows of a group take."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(n_bytes) / BLOCK_BYTES)).cast("int")
+
+
+def _similar_classes(df: DataFrame, classes: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
+    """(class, component) of all classes that links of enough similarity connect with others."""
+    members = families.join(classes.select("class", "sample"), F.col("id") == F.col("class")).select("component", "class", "sample")
+    sizes = members.groupBy("component").agg(_blocks_for("sample.n_bytes").alias("n"))
+    dealt = members.join(sizes, "component").withColumn("own", _block("n")).checkpoint()
+    # The member that names the family goes to every block.
+    common = F.col("class") == F.col("component")
+    first = dealt.withColumn("others", F.when(common, F.expr("sequence(0, n - 1)")).otherwise(F.array("own")))
+    links = _links(df, first.select("component", "class", "sample", F.explode("others").alias("a"), F.lit(0).alias("b")), words, percent)
+    groups = connected_components(links).select(F.col("id").alias("class"), F.col("component").alias("group"))
+    known = dealt.where("n > 1").join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+    counted = known.groupBy("component", "group").agg(F.count("*").alias("rows"))
+    largest = (
+        counted.groupBy("component").agg(F.max_by("group", F.struct("rows", "group")).alias("largest"), F.count("*").alias("groups"))
+        .where("groups > 1")
     )
-    wanted = members.join(blocks, "component").select(
-        "component", "class", "n", F.expr("cast(pmod(xxhash64(class, 1), n) as int)").alias("own"),
-        F.col("sample.doc_id").alias("doc_id"), F.col("sample.text_hash").alias("text_hash"),
+    apart = known.join(largest, "component").select(
+        "component", "class", "sample", (F.col("group") == F.col("largest")).alias("inside")
+    ).checkpoint()
+    if apart.isEmpty():
+        return groups.withColumnRenamed("group", "component")
+    # Blocks 0 to m - 1 hold the largest group, which needs no comparison within itself; the next r hold the others.
+    parts = apart.groupBy("component", "inside").agg(_blocks_for("sample.n_bytes").alias("n"))
+    spans = parts.groupBy("component").agg(F.max(F.when(F.col("inside"), F.col("n"))).alias("m"), F.max(F.when(~F.col("inside"), F.col("n"))).alias("r"))
+    placed = (
+        apart.join(spans, "component")
+        .withColumn("own", F.when(F.col("inside"), _block("m")).otherwise(F.col("m") + _block("r")))
+        .withColumn("other", F.explode(F.expr("sequence(if(inside, m, 0), m + r - 1)")))
+        .select("component", "class", "sample", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
     )
+    found = connected_components(links.union(_links(df, placed, words, percent)))
+    return found.select(F.col("id").alias("class"), "component")
+
+
+def _block(n: str):
+    return F.expr(f"cast(pmod(xxhash64(class, 1), {n}) as int)")
+
+
+def _links(df: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (src, dst) that connect the similar classes of each block (component, a, b), read from df's texts."""
+    wanted = placed.select("component", "a", "b", "class", F.col("sample.doc_id").alias("doc_id"), F.col("sample.text_hash").alias("text_hash"))
     texts = df.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     same = wanted["doc_id"].eqNullSafe(texts["doc_id"]) & (wanted["text_hash"] == texts["text_hash"])
-    placed = (
-        texts.join(wanted, same)
-        .select("component", "class", "own", "text", F.explode(F.expr("sequence(0, n - 1)")).alias("other"))
-        .select("component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "class", "text")
-    )
+    rows = texts.join(wanted, same).select("component", "a", "b", "class", "text")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return class_links(rows, words, percent)
 
-    return placed.groupBy("component", "a", "b").applyInPandas(compare, "src binary, dst binary")
+    return rows.groupBy("component", "a", "b").applyInPandas(compare, "src binary, dst binary").checkpoint()
 
 
 def drop_near_duplicates(df: DataFrame, **parameters) -> DataFrame:
