@@ -177,33 +177,41 @@ def _similar_classes(df: DataFrame, classes: DataFrame, families: DataFrame, wor
     """(class, component) of all classes that links of enough similarity connect with others."""
     members = families.join(classes.select("class", "sample"), F.col("id") == F.col("class")).select("component", "class", "sample")
     sizes = members.groupBy("component").agg(_blocks_for("sample.n_bytes").alias("n"))
-    dealt = members.join(sizes, "component").withColumn("own", _block("n")).checkpoint()
+    wanted = members.join(sizes, "component").select(
+        "component", "class", "n", _block("n").alias("own"), F.col("sample.n_bytes").alias("n_bytes"),
+        F.col("sample.doc_id").alias("doc_id"), F.col("sample.text_hash").alias("text_hash"),
+    )
+    texts = df.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    same = wanted["doc_id"].eqNullSafe(texts["doc_id"]) & (wanted["text_hash"] == texts["text_hash"])
+    # All texts move once; whatever follows reads only those of families. Repeated rows are one.
+    dealt = texts.join(wanted, same).select("component", "class", "n", "own", "n_bytes", "text").dropDuplicates(["class"]).checkpoint()
     # The member that names the family goes to every block.
     common = F.col("class") == F.col("component")
-    first = dealt.withColumn("others", F.when(common, F.expr("sequence(0, n - 1)")).otherwise(F.array("own")))
-    links = _links(df, first.select("component", "class", "sample", F.explode("others").alias("a"), F.lit(0).alias("b")), words, percent)
+    first = dealt.withColumn("a", F.explode(F.when(common, F.expr("sequence(0, n - 1)")).otherwise(F.array("own"))))
+    links = _links(first.withColumn("b", F.lit(0)), words, percent)
     groups = connected_components(links).select(F.col("id").alias("class"), F.col("component").alias("group"))
-    known = dealt.where("n > 1").join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+    large = dealt.where("n > 1")
+    known = large.select("component", "class", "n_bytes").join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
     counted = known.groupBy("component", "group").agg(F.count("*").alias("rows"))
     largest = (
         counted.groupBy("component").agg(F.max_by("group", F.struct("rows", "group")).alias("largest"), F.count("*").alias("groups"))
         .where("groups > 1")
     )
     apart = known.join(largest, "component").select(
-        "component", "class", "sample", (F.col("group") == F.col("largest")).alias("inside")
+        "component", "class", "n_bytes", (F.col("group") == F.col("largest")).alias("inside")
     ).checkpoint()
     if apart.isEmpty():
         return groups.withColumnRenamed("group", "component")
     # Blocks 0 to m - 1 hold the largest group, which needs no comparison within itself; the next r hold the others.
-    parts = apart.groupBy("component", "inside").agg(_blocks_for("sample.n_bytes").alias("n"))
+    parts = apart.groupBy("component", "inside").agg(_blocks_for("n_bytes").alias("n"))
     spans = parts.groupBy("component").agg(F.max(F.when(F.col("inside"), F.col("n"))).alias("m"), F.max(F.when(~F.col("inside"), F.col("n"))).alias("r"))
     placed = (
         apart.join(spans, "component")
         .withColumn("own", F.when(F.col("inside"), _block("m")).otherwise(F.col("m") + _block("r")))
         .withColumn("other", F.explode(F.expr("sequence(if(inside, m, 0), m + r - 1)")))
-        .select("component", "class", "sample", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+        .select("class", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
     )
-    found = connected_components(links.union(_links(df, placed, words, percent)))
+    found = connected_components(links.union(_links(large.join(placed, "class"), words, percent)))
     return found.select(F.col("id").alias("class"), "component")
 
 
@@ -211,16 +219,13 @@ def _block(n: str):
     return F.expr(f"cast(pmod(xxhash64(class, 1), {n}) as int)")
 
 
-def _links(df: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (src, dst) that connect the similar classes of each block (component, a, b), read from df's texts."""
-    wanted = placed.select("component", "a", "b", "class", F.col("sample.doc_id").alias("doc_id"), F.col("sample.text_hash").alias("text_hash"))
-    texts = df.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    same = wanted["doc_id"].eqNullSafe(texts["doc_id"]) & (wanted["text_hash"] == texts["text_hash"])
-    rows = texts.join(wanted, same).select("component", "a", "b", "class", "text")
+def _links(placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (src, dst) that connect the similar classes of each block (component, a, b)."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return class_links(rows, words, percent)
 
+    rows = placed.select("component", "a", "b", "class", "text")
     return rows.groupBy("component", "a", "b").applyInPandas(compare, "src binary, dst binary").checkpoint()
 
 
