@@ -38,19 +38,29 @@ def judged_readings(readings: DataFrame, tanks: DataFrame) -> DataFrame:
     return readings.join(owners, "TankId", "left").select(*readings.columns, "CustomerId", reason.alias(REASON))
 
 
+def clean_readings(valid: DataFrame) -> DataFrame:
+    """The valid row with the latest ``InsertedAt`` of each key.
+
+    Rows meet by key before they are reduced: few readings have corrections, so
+    reducing them where they are read would only hold a whole file in memory.
+    """
+    return latest_per_key(valid.repartition(*READING_KEYS), READING_KEYS, ["InsertedAt"])
+
+
 def conform_readings(spark: SparkSession, readings: DataFrame, tanks: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write and return the clean readings and the quarantined ones, under ``clean`` and ``quarantine``.
 
     Each key keeps its valid row with the latest ``InsertedAt``, so an invalid
     correction never replaces a valid reading.  The other valid rows are
-    superseded by it; every invalid row is kept, repeats included.  One scan
-    judges the rows and parts them by folder; the clean ones are then reduced.
+    superseded by it; every invalid row is kept, repeats included.  The source is
+    read once: all rows are judged and written first, and both tables follow from that.
     """
     judged = f"{path}/judged"
-    judged_readings(readings, tanks).withColumn("valid", F.col(REASON).isNull()).write.partitionBy("valid").parquet(judged)
-    rows = spark.read.schema(judged_readings(readings, tanks).withColumn("valid", F.lit(True)).schema).parquet(judged)
-    latest_per_key(rows.where("valid").drop("valid", REASON), READING_KEYS, ["InsertedAt"]).write.parquet(f"{path}/clean")
-    return spark.read.parquet(f"{path}/clean"), rows.where("not valid").drop("valid")
+    judged_readings(readings, tanks).write.parquet(judged)
+    rows, valid = spark.read.parquet(judged), F.col(REASON).isNull()
+    rows.where(~valid).write.parquet(f"{path}/quarantine")
+    clean_readings(rows.where(valid).drop(REASON)).write.parquet(f"{path}/clean")
+    return spark.read.parquet(f"{path}/clean"), spark.read.parquet(f"{path}/quarantine")
 
 
 def conform_tank_readings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -84,3 +84,10 @@ def test_every_reading_is_kept_quarantined_or_superseded(spark, sf001, duck001,
     assert valid.join(clean, conform.READING_KEYS, "left_anti").isEmpty()
     assert valid.count() + quarantined.count() == readings.count() + 5
     assert clean.select(*readings.columns).subtract(readings).isEmpty()
+
+
+def test_readings_meet_by_key_before_they_are_reduced(spark, sf001):
+    # No task holds the rows that it reads: nothing is sorted or grouped before the rows have moved.
+    plan = conform.clean_readings(read(spark, sf001, "tank_reading"))._jdf.queryExecution().executedPlan().toString()
+    read_part = plan.split("Exchange")[1]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in read_part and "Sort" not in read_part
