@@ -20,13 +20,18 @@ from landfall.plans.load import RunOutcome, load_table
 from landfall.sources.tables import FrameSource, TableSource
 
 
+# Copies of one row that are written out at a time.
+COPIES = 100_000
+
+
 def missed_rows(source: DataFrame, landed: DataFrame | None) -> DataFrame:
     """Rows that ``source`` holds more often than ``landed``, as often as they are missing there.
 
     Rows are equal if all of the source's columns are: NULL equals NULL, arrays
     compare in order and structs field by field.  Columns that no run has
-    landed yet count as NULL there.  Both sides are summed up in
-    their own tasks first, so a much repeated row costs no more than another.
+    landed yet count as NULL there.  Equal rows meet by their hash before they
+    are counted: most rows differ, so counting them where they are read would
+    only hold a whole file in memory.  A much repeated row takes one counter.
     """
     if landed is None:
         return source
@@ -35,7 +40,17 @@ def missed_rows(source: DataFrame, landed: DataFrame | None) -> DataFrame:
         F.col(f"`{f.name}`") if f.name.lower() in known else F.lit(None).cast(f.dataType).alias(f.name)
         for f in source.schema.fields
     ]
-    return source.exceptAll(landed.select(*columns))
+    both = source.withColumn("__side", F.lit(1)).union(landed.select(*columns, F.lit(-1).alias("__side")))
+    values = [F.col(f"`{c}`") for c in source.columns]
+    counted = (
+        both.withColumn("__hash", F.xxhash64(*values)).repartition("__hash")
+        .groupBy("__hash", *values).agg(F.sum("__side").alias("__missing")).where("__missing > 0")
+    )
+    return (
+        counted.withColumn("__done", F.explode(F.expr(f"sequence(0L, __missing - 1, {COPIES}L)")))
+        .withColumn("__copy", F.explode(F.expr(f"sequence(1L, least({COPIES}L, __missing - __done))")))
+        .select(*values)
+    )
 
 
 def reland_missed(

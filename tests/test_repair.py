@@ -17,7 +17,7 @@ import landfall.plans.erasure as erasure
 from landfall.functions.widening import common_type
 from landfall.model import FAILED, SUCCESS, Run, TableSpec
 from landfall.operators.landing import with_audit
-from landfall.plans import storage
+from landfall.plans import repair, storage
 from landfall.plans.cli import ArgumentError
 from landfall.plans.erasure import erase_rows
 from landfall.plans.increments import compact_committed, read_committed
@@ -25,7 +25,7 @@ from landfall.plans.job import TablesFailed, run_tables, specs_from_json
 from landfall.plans.landing import TableLayout, find_manifests, landed_schema, read_snapshot
 from landfall.plans.ledger import CatalogLedger, Ledger
 from landfall.plans.load import load_table, load_tables
-from landfall.plans.repair import reland_missed
+from landfall.plans.repair import missed_rows, reland_missed
 from landfall.sources.tables import FrameSource, TableSource
 
 SPEC = TableSpec("c", "dbo", "t", "id", "m", "incr")
@@ -54,6 +54,19 @@ def place(spark, tmp_path):
 # --- rows that no run landed -----------------------------------------------------------------
 
 
+def test_missed_rows_are_counted_where_equal_rows_meet(spark, monkeypatch):
+    monkeypatch.setattr(repair, "COPIES", 3)
+    rows = "id int, x double, tags array<string>, detail struct<a:int,b:string>"
+    source = [(1, 0.0, ["a", None], (None, "a"))] * 8 + [(2, float("nan"), None, None)] * 2 + [(None, None, [], None)]
+    landed = [(1, -0.0, ["a", None], (None, "a")), (2, float("nan"), None, None), (None, None, None, None), (3, 1.0, None, None)]
+    source, landed = spark.createDataFrame(source, rows), spark.createDataFrame(landed, rows)
+    missed = missed_rows(source, landed)
+    assert bag(missed) == bag(source.exceptAll(landed)) and missed.count() == 7 + 1 + 1
+    # No task holds the rows that it reads: nothing is grouped before the rows have moved.
+    plan = missed_rows(source, landed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_repair_lands_each_missing_copy_once(spark, place, monkeypatch):
     root, ledger, layout = place
     first = [(1, day(5), ["a", None], (1, None)), (1, day(5), ["a", None], (1, None)), (2, None, None, None)]
