@@ -6,9 +6,7 @@ hash of the key, and each bucket in generations::
     {path}/bucket=00007/gen=00000003/part-*.parquet
 
 A merge touches only the buckets its incoming keys hash to: it reads those
-buckets' current generation, keeps the latest version per key (a partially
-aggregated ``max`` of a struct, so a hot key is reduced in every map task),
-writes the new generation of each touched bucket under a hidden staging
+buckets' current generation, keeps the latest version per key, writes the new generation of each touched bucket under a hidden staging
 folder, and then renames each bucket's new generation into place.  A key
 lives in exactly one bucket, so a reader that lists the buckets while a merge
 is publishing sees every key once, either before or after the merge.
@@ -26,6 +24,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.functions.slicing import key_slice
 from landfall.functions.widening import union_widened
@@ -88,6 +87,19 @@ class CurrentStateTable:
             return None
         return read_together(self.spark, folders)
 
+    def _latest(self, rows: DataFrame, largest: int) -> DataFrame:
+        """The latest version of every key and its bucket, the rows of a bucket together.
+
+        ``largest`` is how many rows the fullest bucket has.  While one task can
+        take that many, rows move once, to the task of their bucket.  Otherwise a
+        hot key may be behind it: then keys are first reduced in every task that
+        reads them, and large buckets are split, so that each still gets few files.
+        """
+        if largest <= 2 * BUCKET_ROWS:
+            dealt = rows.withColumn(_BUCKET, self._bucket_of()).repartitionById(self.buckets, F.col(_BUCKET))
+            return latest_per_key(dealt, [_BUCKET, *self.keys], self.order)
+        return latest_per_key(rows, self.keys, self.order).withColumn(_BUCKET, self._bucket_of()).hint("rebalance", _BUCKET)
+
     def merge(self, incoming: DataFrame) -> list[int]:
         """Upsert ``incoming``; returns the touched buckets.
 
@@ -95,23 +107,22 @@ class CurrentStateTable:
         is added or widened.
         """
         self._settle_buckets(incoming)
-        tagged = incoming.withColumn(_BUCKET, self._bucket_of())
         # One row per bucket: bounded by the bucket count.
-        touched = sorted(r[0] for r in tagged.select(_BUCKET).distinct().collect())
+        arrived = dict(incoming.groupBy(self._bucket_of().alias(_BUCKET)).count().toLocalIterator())
+        touched = sorted(arrived)
         if not touched:
             return []
         current = self.generations()
         old = [current[b][1] for b in touched if b in current]
-        # One aggregation over old and new rows: a single shuffle by key.
+        largest = max(arrived.values())
         if old:
-            incoming = union_widened([read_together(self.spark, old), incoming])
-        merged = latest_per_key(incoming, self.keys, self.order)
+            held = read_together(self.spark, old)
+            largest += held.count() // len(old)
+            incoming = union_widened([held, incoming])
         gen = 1 + max((g for g, _ in current.values()), default=0)
         label = uuid.uuid4().hex[:12]
         staging = f"{self.path}/_staging/{label}"
-        # Rows meet by bucket, and large buckets are split again, so a bucket gets few files.
-        dealt = merged.withColumn(_BUCKET, self._bucket_of()).hint("rebalance", _BUCKET)
-        dealt.write.partitionBy(_BUCKET).parquet(staging)
+        self._latest(incoming, largest).write.partitionBy(_BUCKET).parquet(staging)
         written = [b for b in touched if storage.exists(self.spark, f"{staging}/{_BUCKET}={b}")]
         # New generations first (readers take the highest), then the old ones out.
         storage.rename_many(

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from landfall.model import TableName, TableSpec
+from landfall.plans import bronze
 from landfall.plans.bronze import CurrentStateTable
 from landfall.plans.increments import read_committed
 from landfall.plans.landing import TableLayout
@@ -117,6 +118,22 @@ def test_replayed_batch_keeps_waiting_rows(spark, tmp_path):
     assert [r.v for r in table.read().collect()] == ["a"]
 
 
+def test_merge_moves_rows_once_unless_a_bucket_is_too_full(spark, tmp_path, monkeypatch):
+    rows = [(k % 50 if k % 3 else 0, f"v{k}", dt.datetime(2025, 1, 1 + k % 9)) for k in range(600)]  # key 0 is hot
+    df = spark.createDataFrame(rows, "k int, v string, ts timestamp_ntz")
+    found = []
+    for limit, moves in ((1_000_000, 1), (100, 2)):
+        monkeypatch.setattr(bronze, "BUCKET_ROWS", limit)
+        table = CurrentStateTable(spark, str(tmp_path / f"by-{limit}"), ["k"], ["ts", "v"], buckets=3)
+        plan = table._latest(df, 300)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == moves
+        table.merge(df.where("k < 30"))
+        table.merge(df)
+        found.append(sorted(table.read().collect()))
+    best = {k: max((ts, v) for key, v, ts in rows if key == k) for k, _, _ in rows}
+    assert found[0] == found[1] == sorted((k, v, ts) for k, (ts, v) in best.items())
+
+
 def test_merge_order_does_not_matter(spark, tmp_path):
     rows = [(k % 5, f"v{k}", dt.datetime(2025, 1, 1 + k % 9)) for k in range(40)]
     df = spark.createDataFrame(rows, "k int, v string, ts timestamp_ntz")
